@@ -1,0 +1,20 @@
+"""Joins with small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is measured first (a scan of the dimension only); a larger
+    dimension is left to the planner, which then shuffles both sides or, with
+    adaptive execution, broadcasts by the measured size.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
