@@ -97,20 +97,22 @@ def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     builds a quantile sketch per group (bounded memory, merged map-side) whose
     rank error is at most n/accuracy.  For groups of at least 4*accuracy values
     the sketch brackets rank q(n-1) between two values whose ranks differ by
-    about 6n/accuracy, so the second pass only counts values below the bracket
-    and ranks the few distinct values inside it.  Smaller groups take their
-    whole range as the bracket.  The number of groups must be small (it is a
-    fixed list of columns or metrics in every caller) because the per-group
-    bounds are broadcast.
+    about 6n/accuracy; smaller groups take their whole range as the bracket.
+    The second pass keeps the distinct values inside each bracket with their
+    counts, plus one entry counting the values below it, and a running sum
+    over those few entries gives exact ranks.  The number of groups must be
+    small (a fixed list of columns or metrics in every caller) because the
+    per-group bounds are broadcast.
     """
+    from pyspark.sql.window import Window
+
     keys = list(keys)
     names = list(probs)
     delta = 3.0 / accuracy
     sketch_p = []
     for q in probs.values():
         sketch_p += [max(0.0, q - delta), min(1.0, q + delta)]
-    v = F.col(value)
-    values = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = values.groupBy(*keys).agg(
         F.count("_v").alias("n"),
         F.min("_v").alias("_min"),
@@ -118,68 +120,48 @@ def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         F.percentile_approx("_v", sketch_p, accuracy).alias("_sk"),
     )
     small = F.col("n") < F.lit(4 * accuracy)
-    bounds = [F.col(k) for k in keys] + [F.col("n")]
-    for i, name in enumerate(names):
-        q = probs[name]
-        pos = F.lit(q) * (F.col("n") - 1).cast("double")
-        k0 = F.floor(pos).cast("long")
-        bounds += [
-            F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * i]).alias(f"_lo{i}"),
-            F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * i + 1]).alias(f"_hi{i}"),
-            k0.alias(f"_k0{i}"),
-            F.least(k0 + 1, F.col("n") - 1).alias(f"_k1{i}"),
-            (pos - k0.cast("double")).alias(f"_fr{i}"),
-        ]
-    bounds_df = stats.select(*bounds)
-    # One row per group: the groups are a fixed list of columns, so the
-    # broadcast is bounded.
-    b = F.broadcast(bounds_df.alias("b"))
-    joined = values.alias("v").join(b, null_safe_join_condition(values.alias("v"), b, keys))
-    key_cols = [F.col(f"v.{k}").alias(k) for k in keys]
-
-    below = joined.groupBy(*key_cols).agg(*[
-        F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(names))
-    ])
-    cand = joined.select(*key_cols, F.col("_v"), F.explode(F.array(*[
-        F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-        for i in range(len(names))
-    ])).alias("_qi")).where(F.col("_qi").isNotNull())
-    counts = cand.groupBy(*keys, "_qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    from pyspark.sql.window import Window
-
-    w = (Window.partitionBy(*keys, "_qi").orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
-    # Attach bounds and counts below the bracket for the rank arithmetic.
-    per_q = []
+    brackets = [F.col(k) for k in keys]
+    for i in range(len(names)):
+        brackets += [F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * i]).alias(f"_lo{i}"),
+                     F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * i + 1]).alias(f"_hi{i}")]
+    bounds = stats.select(*brackets)
+    # One row per group, and the groups are a fixed list: a bounded broadcast.
+    b = F.broadcast(bounds.alias("b"))
+    v = values.alias("v")
+    joined = v.join(b, null_safe_join_condition(v, b, keys))
+    v_ = F.col("_v")
+    entries = []
     for i in range(len(names)):
-        per_q.append(F.struct(F.col(f"_below{i}").alias("below"), F.col(f"_k0{i}").alias("k0"),
-                              F.col(f"_k1{i}").alias("k1"), F.col(f"_fr{i}").alias("fr")))
-    meta = below.alias("bl").join(
-        F.broadcast(bounds_df.alias("bd")), null_safe_join_condition(below.alias("bl"), bounds_df.alias("bd"), keys)
-    ).select(*[F.col(f"bl.{k}").alias(k) for k in keys], F.col("n"),
-             *[F.col(f"_below{i}") for i in range(len(names))],
-             *[F.col(f"_k0{i}") for i in range(len(names))],
-             *[F.col(f"_k1{i}") for i in range(len(names))],
-             *[F.col(f"_fr{i}") for i in range(len(names))])
-    meta_long = meta.select(*keys, "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_qi"), F.col(f"_below{i}").alias("below"), F.col(f"_k0{i}").alias("k0"),
-                 F.col(f"_k1{i}").alias("k1"), F.col(f"_fr{i}").alias("fr"))
-        for i in range(len(names))
-    ])).alias("m")).select(*keys, "n", "m.*")
-    rk = ranked.alias("r").join(
-        F.broadcast(meta_long.alias("m")),
-        null_safe_join_condition(ranked.alias("r"), meta_long.alias("m"), keys + ["_qi"]),
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        entries.append(F.when(v_ < lo, F.struct(F.lit(i).alias("_qi"), F.lit(None).cast("double").alias("_x"))))
+        entries.append(F.when((v_ >= lo) & (v_ <= hi), F.struct(F.lit(i).alias("_qi"), v_.alias("_x"))))
+    cand = (joined.select(*[F.col(f"v.{k}").alias(k) for k in keys],
+                          F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+            .select(*keys, "_e._qi", "_e._x"))
+    counts = cand.groupBy(*keys, "_qi", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    # The null entry holds the count below the bracket and sorts first, so the
+    # running sum is the exact rank of every distinct value in the bracket.
+    w = (Window.partitionBy(*keys, "_qi").orderBy(F.col("_x").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).where(F.col("_x").isNotNull())
+    sized = F.broadcast(stats.select(*keys, "n").alias("s"))
+    r = ranked.alias("r")
+    rk = r.join(sized, null_safe_join_condition(r, sized, keys))
+    q_of = F.element_at(F.array(*[F.lit(float(probs[n])) for n in names]), F.col("_qi") + 1)
+    pos = q_of * (F.col("n") - 1).cast("double")
+    k0 = F.floor(pos)
+    k1 = F.least(k0 + 1, F.col("n") - 1)
+    start = F.col("_cum") - F.col("_c")
+    end = F.col("_cum") - 1
+    picked = rk.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys], F.col("_qi")).agg(
+        F.max(F.when((start <= k0) & (k0 <= end), F.col("_x"))).alias("_x0"),
+        F.max(F.when((start <= k1) & (k1 <= end), F.col("_x"))).alias("_x1"),
+        F.first(pos - k0).alias("_fr"),
     )
-    start = F.col("below") + F.col("_cum") - F.col("_c")
-    end = F.col("below") + F.col("_cum") - 1
-    picked = rk.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys], F.col("r._qi").alias("_qi")).agg(
-        F.max(F.when((start <= F.col("k0")) & (F.col("k0") <= end), F.col("_v"))).alias("_x0"),
-        F.max(F.when((start <= F.col("k1")) & (F.col("k1") <= end), F.col("_v"))).alias("_x1"),
-        F.first("fr").alias("_fr"),
-    ).select(*keys, "_qi", (F.col("_x0") + F.col("_fr") * (F.col("_x1") - F.col("_x0"))).alias("_q"))
-    wide = picked.groupBy(*keys).pivot("_qi", list(range(len(names)))).agg(F.first("_q"))
-    out = stats.select(*keys, "n").alias("s").join(
-        wide.alias("w"), null_safe_join_condition(stats.alias("s"), wide.alias("w"), keys), "left")
-    return out.select(*[F.col(f"s.{k}").alias(k) for k in keys], F.col("n"),
-                      *[F.col(f"w.`{i}`").alias(name) for i, name in enumerate(names)])
+    interp = picked.select(*keys, "_qi", (F.col("_x0") + F.col("_fr") * (F.col("_x1") - F.col("_x0"))).alias("_q"))
+    wide = interp.groupBy(*keys).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(n)
+                                       for i, n in enumerate(names)])
+    s_ = stats.select(*keys, "n").alias("s2")
+    w_ = wide.alias("w")
+    out = s_.join(w_, null_safe_join_condition(s_, w_, keys), "left")
+    return out.select(*[F.col(f"s2.{k}").alias(k) for k in keys], F.col("n"), *[F.col(f"w.{n}") for n in names])

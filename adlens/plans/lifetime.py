@@ -216,3 +216,30 @@ def t_test_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def age_test_battery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Youngest band against each older band, with a verdict."""
     return hypothesis.age_test_battery(_ads(spark, base_dir))
+
+
+# Factors whose levels get their own density curves.
+KDE_FACTORS = ("xyz_campaign_id", "gender", "age")
+
+
+def kde_by_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density of each ratio, overall and per campaign, gender and age."""
+    from pyspark.sql import functions as F
+
+    r = features.with_ratios(_ads(spark, base_dir))
+    series = [F.struct(F.lit("all").alias("factor"), F.lit(None).cast("string").alias("level"))]
+    series += [F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in KDE_FACTORS]
+    values = [F.struct(F.lit(x).alias("ratio"), F.col(x).alias("value")) for x in RATIOS]
+    long = (r.select(F.explode(F.array(*series)).alias("_s"), *RATIOS)
+            .select("_s.*", F.explode(F.array(*values)).alias("_v")))
+    long = long.select("_v.ratio", "factor", "level", "_v.value").where(
+        F.col("value").isNotNull() & ((F.col("factor") == "all") | F.col("level").isNotNull()))
+    return distribution.gaussian_kde(long, ["ratio", "factor", "level"])
+
+
+def funnel_fact_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime-shaped funnel table from the shared event stream."""
+    from adlens.operators.fact import funnel_fact_from_events as build
+
+    return build(read_table(spark, base_dir, "events"), read_table(spark, base_dir, "customer"),
+                 read_table(spark, base_dir, "nation"))
