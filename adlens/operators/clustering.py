@@ -131,9 +131,9 @@ def silhouette(labelled: DataFrame, features: Sequence[str], cluster: str = "clu
 
     own = F.filter("_all", lambda s: s[cluster] == F.col(cluster))[0]
     others = F.filter("_all", lambda s: s[cluster] != F.col(cluster))
-    a = mean_dist(own) * own["_n"] / (own["_n"] - 1)
+    a = F.try_divide(mean_dist(own) * own["_n"], own["_n"] - 1)
     b = F.array_min(F.transform(others, mean_dist))
-    s = F.when(own["_n"] <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    s = F.when(own["_n"] <= 1, F.lit(0.0)).otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
     return j.select(s.alias("_s")).agg(F.count(F.lit(1)).alias("rows"), F.avg("_s").alias("score"))
 
 

@@ -18,7 +18,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r and pair count for every ordered pair, one aggregate pass.
 
     Each pair uses the rows where both values are present (NaN as null).  r
-    is null when fewer than two rows remain or a variance is zero; the
+    is the sample covariance over the product of the sample deviations, null
+    when fewer than two rows remain or a deviation is zero; the
     diagonal is exactly 1 where defined and the matrix is symmetric.
     """
     vals = {c: nan_as_null(c) for c in columns}
@@ -31,7 +32,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if i == j:
             aggs.append(F.stddev_samp(x).alias(f"_r{i}_{j}"))
         else:
-            aggs.append(F.corr(x, y).alias(f"_r{i}_{j}"))
+            # r = cov / (s_x s_y) over the rows where both are present; a zero
+            # deviation gives null instead of a division error.
+            xb, yb = F.when(both, x), F.when(both, y)
+            aggs.append(F.try_divide(F.covar_samp(xb, yb), F.stddev_samp(xb) * F.stddev_samp(yb))
+                        .alias(f"_r{i}_{j}"))
     wide = df.agg(*aggs)
     entries = []
     for i, j in pairs:
@@ -40,7 +45,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if i == j:
             r = F.when((n >= 2) & (raw > 0), F.lit(1.0))
         else:
-            r = F.when(n >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.nanvl(raw, F.lit(None)))))
+            # least/greatest skip nulls, so the clamp applies to defined values only.
+            r = F.when((n >= 2) & raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
         entries.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), n.alias("n"), r.alias("r")))
         if i != j:
             entries.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"), n.alias("n"),

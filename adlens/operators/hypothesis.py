@@ -56,7 +56,7 @@ def t_test_pairs(df: DataFrame, level: str = "age", metrics: dict | None = None,
     if dof_rule == "welch":
         va = F.col("a.var") / F.col("a.n")
         vb = F.col("b.var") / F.col("b.n")
-        dof_test = se2 * se2 / (va * va / (F.col("a.n") - 1) + vb * vb / (F.col("b.n") - 1))
+        dof_test = F.when(defined, se2 * se2 / (va * va / (F.col("a.n") - 1) + vb * vb / (F.col("b.n") - 1)))
     else:
         dof_test = dof_pooled
     out = pairs.select(

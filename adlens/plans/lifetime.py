@@ -243,3 +243,34 @@ def funnel_fact_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return build(read_table(spark, base_dir, "events"), read_table(spark, base_dir, "customer"),
                  read_table(spark, base_dir, "nation"))
+
+
+def eda_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exploratory profile in one long table.
+
+    Sections: distinct counts per feature, frequencies per factor value,
+    mean of each metric per factor level, and the metric correlation matrix;
+    every row is (section, subject, level, metric, value).
+    """
+    from pyspark.sql import functions as F
+
+    ads = _ads(spark, base_dir)
+    parts = [
+        profile.count_distinct_features(ads).select(
+            F.lit("distinct_values").alias("section"), F.col("feature").alias("subject"),
+            F.lit(None).cast("string").alias("level"), F.lit(None).cast("string").alias("metric"),
+            F.col("distinct_values").cast("double").alias("value")),
+        profile.frequency_table(ads).select(
+            F.lit("frequency").alias("section"), F.col("feature").alias("subject"), F.col("value").alias("level"),
+            F.lit(None).cast("string").alias("metric"), F.col("rows").cast("double").alias("value")),
+        profile.by_factor(ads, "avg").unpivot(["factor", "level"], list(METRICS), "metric", "value").select(
+            F.lit("factor_mean").alias("section"), F.col("factor").alias("subject"), "level", "metric",
+            F.col("value").cast("double")),
+        distribution.correlation_matrix(ads, METRICS).select(
+            F.lit("correlation").alias("section"), F.col("x").alias("subject"), F.lit(None).cast("string").alias("level"),
+            F.col("y").alias("metric"), F.col("r").alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
