@@ -90,3 +90,9 @@ def compare(spark_df, expected: Expected, rel: float = 1e-6) -> list[str]:
             if len(problems) > 5:
                 break
     return problems
+
+
+def compare_frames(got, want, rel: float = 1e-9) -> list[str]:
+    """Differences between two Spark results (doubles to ``rel``)."""
+    want = want.select(*got.columns)
+    return compare(got, Expected(list(want.columns), [tuple(r) for r in want.collect()]), rel)
