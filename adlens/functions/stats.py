@@ -82,11 +82,14 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
 
 # Rank error bound of the sketch pass of ``linear_quantiles`` is n / accuracy.
 QUANTILE_SKETCH_ACCURACY = 100_000
+# Groups up to this many values are ranked in one exact aggregation.
+EXACT_QUANTILE_LIMIT = 1_000_000
 
 
 def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      probs: dict[str, float],
-                     accuracy: int = QUANTILE_SKETCH_ACCURACY) -> DataFrame:
+                     accuracy: int = QUANTILE_SKETCH_ACCURACY,
+                     exact_limit: int = EXACT_QUANTILE_LIMIT) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
 
     For sorted non-null values x_0..x_{n-1} the quantile q is the value at
@@ -103,11 +106,22 @@ def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     over those few entries gives exact ranks.  The number of groups must be
     small (a fixed list of columns or metrics in every caller) because the
     per-group bounds are broadcast.
+
+    When the measured size of every group is at most ``exact_limit`` values,
+    a single exact ``percentile`` aggregation is used instead: its buffer
+    holds at most that many values per group.
     """
     from pyspark.sql.window import Window
 
     keys = list(keys)
     names = list(probs)
+    sizes = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    if largest <= exact_limit:
+        exact = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        agg = exact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                       F.percentile("_v", [float(probs[n]) for n in names]).alias("_q"))
+        return agg.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     delta = 3.0 / accuracy
     sketch_p = []
     for q in probs.values():
