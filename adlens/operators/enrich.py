@@ -48,3 +48,61 @@ def spend_vs_budget_cap(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
                     F.try_divide(spent, F.col("budget_cap")).alias("share"),
                     F.when(F.col("budget_cap").isNotNull(), spent > F.col("budget_cap")).alias("over_cap"),
                     F.coalesce(F.col("active_days"), F.lit(0)).cast("long").alias("active_days"))
+
+
+# Pace band: cumulative spend within this share of the even budget line is on pace.
+PACE_TOLERANCE = 0.1
+
+
+def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: float = PACE_TOLERANCE) -> DataFrame:
+    """Cumulative spend of each campaign by day against an even share of its cap.
+
+    Per campaign, the flight runs from its first to its last stat date in the
+    feed; the even line on day d is cap * (days elapsed, inclusive) / (flight
+    days).  pace = cumulative spend / even line; 'over' above 1 + tolerance,
+    'under' below 1 - tolerance, else 'on_pace'; null without a positive cap.
+    The running sum is a window over one campaign's days, so a partition holds
+    at most one row per calendar day.
+    """
+    from pyspark.sql.window import Window
+
+    latest = daily_latest(daily)
+    per_day = latest.groupBy("xyz_campaign_id", "stat_date").agg(
+        F.coalesce(F.sum(nan_as_null("Spent")), F.lit(0.0)).alias("spent"))
+    dim = campaigns.select("xyz_campaign_id", "budget_cap")
+    j = per_day.join(sized_broadcast(dim), "xyz_campaign_id")
+    by_day = Window.partitionBy("xyz_campaign_id").orderBy("stat_date")
+    whole = Window.partitionBy("xyz_campaign_id")
+    first = F.min("stat_date").over(whole)
+    last = F.max("stat_date").over(whole)
+    flight = (F.datediff(last, first) + 1).cast("double")
+    elapsed = (F.datediff(F.col("stat_date"), first) + 1).cast("double")
+    out = j.select("xyz_campaign_id", "stat_date", "spent", "budget_cap",
+                   F.sum("spent").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_spent"),
+                   (F.col("budget_cap") * elapsed / flight).alias("even_spend"))
+    pace = F.when(F.col("budget_cap") > 0, F.try_divide(F.col("cumulative_spent"), F.col("even_spend")))
+    status = (F.when(pace.isNull(), F.lit(None).cast("string"))
+              .when(pace > 1 + tolerance, F.lit("over"))
+              .when(pace < 1 - tolerance, F.lit("under"))
+              .otherwise(F.lit("on_pace")))
+    return out.select("*", pace.alias("pace"), status.alias("status"))
+
+
+def daily_latest(daily: DataFrame) -> DataFrame:
+    from adlens.operators.daily import latest_reports
+
+    return latest_reports(daily, with_count=False)
+
+
+def audience_funnel_dropoff(ads: DataFrame) -> DataFrame:
+    """Step-to-step funnel rates per age band and gender, on sums of the
+    distinct stored rows: click-through (clicks per 100 impressions),
+    enquiries per click and approvals per enquiry (null when a step is 0)."""
+    base = ads.distinct()
+    agg = base.groupBy("age", "gender").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m)
+          for m in ("Impressions", "Clicks", "Total_Conversion", "Approved_Conversion")])
+    return agg.select("*", safe_ratio("Clicks", "Impressions", 100.0).alias("click_through"),
+                      safe_ratio("Total_Conversion", "Clicks").alias("enquiries_per_click"),
+                      safe_ratio("Approved_Conversion", "Total_Conversion").alias("approval_rate"))

@@ -147,3 +147,13 @@ def marginal_gain(spark: SparkSession, base_dir: str) -> DataFrame:
 def budget_max_jump(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend band with the largest jump per campaign."""
     return budget.budget_max_jump(_t(spark, base_dir, "ad_performance"))
+
+
+def campaign_daily_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative campaign spend by day against an even share of the cap."""
+    return enrich.campaign_daily_pacing(_t(spark, base_dir, "ad_daily"), _t(spark, base_dir, "campaigns"))
+
+
+def audience_funnel_dropoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Step-to-step funnel rates per age band and gender."""
+    return enrich.audience_funnel_dropoff(_t(spark, base_dir, "ad_performance"))
