@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from adlens.functions.stats import bin_index
 from adlens.operators.features import with_ratios
+from adlens.session import shuffle_partitions
 
 SEED = 7
 MAX_ITER = 100
-FIT_PARTITIONS = 8
 HIST_BINS = 30
 
 
@@ -89,7 +89,7 @@ def fit_kmeans(ads: DataFrame, g: Grouping, seed: int = SEED) -> FittedClusters:
     for s in g.scaled[1:]:
         rows = rows.where(F.col(s).isNotNull())
     vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(rows)
-    laid = vec.repartition(FIT_PARTITIONS, "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
+    laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
     km = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=MAX_ITER, tol=0.0)
     model = km.fit(laid)
     laid.unpersist()

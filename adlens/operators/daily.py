@@ -62,16 +62,23 @@ def clean_daily(daily: DataFrame) -> DataFrame:
 
 
 def distinct_reports(daily: DataFrame) -> DataFrame:
-    """One row per (ad_id, stat_date, reported_at), partitioned by ad_id."""
-    return daily.repartition("ad_id").dropDuplicates(list(REPORT_KEY))
+    """One row per (ad_id, stat_date, reported_at).
+
+    Repeats are dropped by an aggregation that first runs inside each input
+    partition, so copies of one report collapse before the shuffle, and the
+    shuffle hashes the whole report key, so one busy ad is spread over its
+    days and reports rather than sent to a single task.
+    """
+    return daily.dropDuplicates(list(REPORT_KEY))
 
 
 def latest_reports(daily: DataFrame, with_count: bool = True) -> DataFrame:
     """The latest report of every ad-day, plus the number of distinct reports.
 
-    One shuffle by ad_id; the two aggregations after it (per report, per
-    ad-day) reuse that partitioning.  The latest report is the maximum of a
-    struct led by reported_at, so the choice is deterministic.
+    Repeats are dropped per report key, then the reports of each ad-day are
+    combined; both aggregations combine inside input partitions before they
+    shuffle.  The latest report is the maximum of a struct led by
+    reported_at, so the choice is deterministic.
     """
     others = [c for c in DAILY_COLUMNS if c not in DAY_KEY and c != "reported_at"]
     per_report = distinct_reports(daily)

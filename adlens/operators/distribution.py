@@ -171,8 +171,10 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
                                     F.min(v).alias("lo"), F.max(v).alias("hi"))
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    # One row per series (ratios x factor levels): a bounded broadcast.
-    joined = long.where(v.isNotNull()).join(F.broadcast(stats), keys)
+    # One row per series (ratios x factor levels).  Factor levels come from
+    # the data, so no broadcast is forced: adaptive execution broadcasts the
+    # series statistics once their measured size is under the threshold.
+    joined = long.where(v.isNotNull()).join(stats, keys)
     w = F.col("h") * F.lit(bin_share)
     bin_no = F.floor((v - F.col("lo")) / w)
     centre = F.col("lo") + (bin_no + 0.5) * w

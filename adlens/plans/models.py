@@ -3,6 +3,7 @@ that scores request grids with the clicks forest, and k-means segmentations."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def fit_all_forests(ads: DataFrame) -> list[regression.FittedForest]:
+    """The four forests, fitted from parallel threads.
+
+    A forest fit alternates between distributed passes and split choices on
+    the driver; submitting the fits together keeps executors busy while one
+    fit is choosing splits.  Each fit is deterministic on its own, so the
+    result does not depend on the interleaving.
+    """
     coding = regression.fit_label_coding(ads)
-    return [regression.train_forest(ads, s.target, coding) for s in regression.FOREST_SPECS]
+    with ThreadPoolExecutor(max_workers=len(regression.FOREST_SPECS)) as pool:
+        return list(pool.map(lambda s: regression.train_forest(ads, s.target, coding), regression.FOREST_SPECS))
 
 
 def regression_job(spark: SparkSession, base_dir: str) -> DataFrame:

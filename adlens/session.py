@@ -34,6 +34,16 @@ def build_session(app_name: str = "adlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count.
+
+    Model fits lay their input out in this many partitions: the layout then
+    grows with the cluster's setting and stays fixed (so does sampling inside
+    the fit) for a given setting.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
