@@ -81,15 +81,18 @@ def r2_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted clicks for every budget of every valid request."""
-    ads = _ads(spark, base_dir)
-    fitted = regression.train_forest(ads, "Clicks")
+    return _scored_grid(spark, base_dir).select("request_id", "spent", "predicted_clicks")
+
+
+def _scored_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    fitted = regression.train_forest(_ads(spark, base_dir), "Clicks")
     return budget.response_curve(read_table(spark, base_dir, "budget_requests"),
                                  read_table(spark, base_dir, "campaigns"), fitted)
 
 
 def budget_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the budget where one more step gains the most clicks."""
-    return budget.budget_search(response_curve(spark, base_dir))
+    return budget.budget_search(_scored_grid(spark, base_dir))
 
 
 def kmeans_cpc_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
