@@ -12,6 +12,8 @@ large audience group is only ever aggregated with map-side combining.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -72,21 +74,29 @@ def distinct_reports(daily: DataFrame) -> DataFrame:
     return daily.dropDuplicates(list(REPORT_KEY))
 
 
-def latest_reports(daily: DataFrame, with_count: bool = True) -> DataFrame:
+def latest_reports(daily: DataFrame, with_count: bool = True,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """The latest report of every ad-day, plus the number of distinct reports.
 
     Repeats are dropped per report key, then the reports of each ad-day are
     combined; both aggregations combine inside input partitions before they
     shuffle.  The latest report is the maximum of a struct led by
     reported_at, so the choice is deterministic.
+
+    ``columns`` names the report columns a caller needs besides the day key
+    and reported_at (all when None).  The struct holds only those, so the
+    scan reads only those: the optimizer cannot prune fields of a struct
+    built inside an aggregation.
     """
-    others = [c for c in DAILY_COLUMNS if c not in DAY_KEY and c != "reported_at"]
+    others = [c for c in DAILY_COLUMNS if c not in DAY_KEY and c != "reported_at"
+              and (columns is None or c in columns)]
     per_report = distinct_reports(daily)
     agg = [F.max(F.struct("reported_at", *others)).alias("_r")]
     if with_count:
         agg.append(F.count(F.lit(1)).alias("reports"))
     latest = per_report.groupBy(*DAY_KEY).agg(*agg)
-    cols = [F.col(c) if c in DAY_KEY else F.col(f"_r.{c}") for c in DAILY_COLUMNS]
+    kept = [c for c in DAILY_COLUMNS if c in DAY_KEY or c == "reported_at" or c in others]
+    cols = [F.col(c) if c in DAY_KEY else F.col(f"_r.{c}") for c in kept]
     if with_count:
         cols.append(F.col("reports"))
     return latest.select(*cols)
@@ -94,7 +104,7 @@ def latest_reports(daily: DataFrame, with_count: bool = True) -> DataFrame:
 
 def daily_to_lifetime(daily: DataFrame) -> DataFrame:
     """Lifetime results per ad rolled up from the latest daily reports."""
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=METRICS)
     return latest.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("stat_date").alias("first_date"),
@@ -151,7 +161,7 @@ def daily_funnel_trend(daily: DataFrame) -> DataFrame:
     Latest rows are unique per (ad, day), so the ads of a campaign-day are
     counted without a distinct aggregation.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=("xyz_campaign_id", *METRICS))
     return funnel_totals(latest, ["xyz_campaign_id", "stat_date"])
 
 
@@ -176,9 +186,10 @@ def rolling_7day_rates(trend: DataFrame, days: int = 7) -> DataFrame:
 def daily_click_change(daily: DataFrame) -> DataFrame:
     """Clicks minus the ad's previous reported day's clicks (0 when undefined).
 
-    The per-ad window reuses the ad_id partitioning of the latest reports.
+    The per-ad window holds one row per reported day of the ad, so its size
+    is bounded by the calendar, not by the data volume.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=("Clicks",))
     prev = F.lag("Clicks").over(Window.partitionBy("ad_id").orderBy("stat_date"))
     return latest.select("ad_id", "stat_date", "Clicks",
                          F.coalesce(F.col("Clicks") - prev, F.lit(0)).cast("long").alias("diff"))
@@ -211,7 +222,7 @@ def approx_spend_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFram
     Sketch-based percentiles: each value returned is a member of the group
     with rank error at most n/accuracy.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=("xyz_campaign_id", "Spent"))
     vals = latest.select("xyz_campaign_id", nan_as_null("Spent").alias("v")).where(F.col("v").isNotNull())
     agg = vals.groupBy("xyz_campaign_id").agg(F.count(F.lit(1)).alias("n"),
                                               F.percentile_approx("v", list(QUANTILE_PROBS), accuracy).alias("_q"))
@@ -225,7 +236,8 @@ def hot_audience_daily_rates(daily: DataFrame) -> DataFrame:
     Hash aggregation with map-side combining: a group holding a tenth of all
     rows is reduced in every task before the shuffle.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=(
+        "fb_campaign_id", "age", "gender", "Impressions", "Clicks", "Total_Conversion"))
     keys = ["fb_campaign_id", "age", "gender", "stat_date"]
     agg = latest.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("ads"),
@@ -241,7 +253,7 @@ def top_ad_days_by_spend(daily: DataFrame, n: int = 20) -> DataFrame:
     shuffle, so the campaign holding a third of all ads sends at most n rows
     per task to the final ranking.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=("xyz_campaign_id", "Spent", "Clicks"))
     vals = latest.select("xyz_campaign_id", "ad_id", "stat_date", nan_as_null("Spent").alias("Spent"),
                          "Clicks").where(F.col("Spent").isNotNull())
     w = Window.partitionBy("xyz_campaign_id").orderBy(F.col("Spent").desc(), F.col("ad_id").asc(),
@@ -256,7 +268,7 @@ def campaign_spend(daily: DataFrame) -> DataFrame:
     Two-stage aggregation (campaign-day, then campaign) instead of a distinct
     count, each stage combined map-side.
     """
-    latest = latest_reports(daily, with_count=False)
+    latest = latest_reports(daily, with_count=False, columns=("xyz_campaign_id", "Spent"))
     per_day = latest.groupBy("xyz_campaign_id", "stat_date").agg(F.sum(nan_as_null("Spent")).alias("_s"))
     return per_day.groupBy("xyz_campaign_id").agg(F.coalesce(F.sum("_s"), F.lit(0.0)).alias("spent"),
                                                   F.count(F.lit(1)).alias("active_days"))

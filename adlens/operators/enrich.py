@@ -66,7 +66,7 @@ def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: flo
     """
     from pyspark.sql.window import Window
 
-    latest = daily_latest(daily)
+    latest = daily_latest(daily, ("xyz_campaign_id", "Spent"))
     per_day = latest.groupBy("xyz_campaign_id", "stat_date").agg(
         F.coalesce(F.sum(nan_as_null("Spent")), F.lit(0.0)).alias("spent"))
     dim = campaigns.select("xyz_campaign_id", "budget_cap")
@@ -88,10 +88,10 @@ def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: flo
     return out.select("*", pace.alias("pace"), status.alias("status"))
 
 
-def daily_latest(daily: DataFrame) -> DataFrame:
+def daily_latest(daily: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     from adlens.operators.daily import latest_reports
 
-    return latest_reports(daily, with_count=False)
+    return latest_reports(daily, with_count=False, columns=columns)
 
 
 def audience_funnel_dropoff(ads: DataFrame) -> DataFrame:
