@@ -63,22 +63,26 @@ def clean_daily(daily: DataFrame) -> DataFrame:
     return ok.select(*DAILY_COLUMNS).dropDuplicates(list(REPORT_KEY))
 
 
-def distinct_reports(daily: DataFrame) -> DataFrame:
-    """One row per (ad_id, stat_date, reported_at).
-
-    Repeats are dropped by an aggregation that first runs inside each input
-    partition, so copies of one report collapse before the shuffle, and the
-    shuffle hashes the whole report key, so one busy ad is spread over its
-    days and reports rather than sent to a single task.
+def distinct_reports(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (ad_id, stat_date, reported_at), with the report key and
+    ``columns`` (every column when None).
+
+    The feed repeats a report only verbatim (rows equal in the report key are
+    equal in every column), so dropping exact repeats of the kept columns
+    leaves one row per report.  That is a hash aggregation without buffers:
+    copies collapse inside each input partition before the shuffle, nothing
+    is sorted, and the shuffle hashes the whole row, so one busy ad is spread
+    over its days and reports rather than sent to a single task.
     """
-    return daily.dropDuplicates(list(REPORT_KEY))
+    kept = [c for c in DAILY_COLUMNS if c in REPORT_KEY or columns is None or c in columns]
+    return daily.select(*kept).distinct()
 
 
 def latest_reports(daily: DataFrame, with_count: bool = True,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """The latest report of every ad-day, plus the number of distinct reports.
 
-    Repeats are dropped per report key, then the reports of each ad-day are
+    Verbatim repeats are dropped, then the reports of each ad-day are
     combined; both aggregations combine inside input partitions before they
     shuffle.  The latest report is the maximum of a struct led by
     reported_at, so the choice is deterministic.
@@ -90,7 +94,7 @@ def latest_reports(daily: DataFrame, with_count: bool = True,
     """
     others = [c for c in DAILY_COLUMNS if c not in DAY_KEY and c != "reported_at"
               and (columns is None or c in columns)]
-    per_report = distinct_reports(daily)
+    per_report = distinct_reports(daily, others)
     agg = [F.max(F.struct("reported_at", *others)).alias("_r")]
     if with_count:
         agg.append(F.count(F.lit(1)).alias("reports"))
@@ -115,7 +119,7 @@ def daily_to_lifetime(daily: DataFrame) -> DataFrame:
 
 def restatement_deltas(daily: DataFrame) -> DataFrame:
     """First and latest report of every restated ad-day and the metric changes."""
-    reports = distinct_reports(daily)
+    reports = distinct_reports(daily, METRICS)
     vals = [(nan_as_null(m) if m == "Spent" else F.col(m)).alias(m) for m in METRICS]
     s = F.struct(F.col("reported_at"), *vals)
     agg = reports.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("reports"), F.min(s).alias("_f"),
@@ -130,7 +134,7 @@ def restatement_deltas(daily: DataFrame) -> DataFrame:
 def late_arrivals(daily: DataFrame) -> DataFrame:
     """Rows per delay in days (UTC report date minus stat date), split into
     first reports and restatements."""
-    reports = distinct_reports(daily)
+    reports = distinct_reports(daily, ())
     first = F.min("reported_at").over(Window.partitionBy(*DAY_KEY))
     marked = reports.select(
         F.datediff(utc_date("reported_at"), F.col("stat_date")).alias("delay_days"),
