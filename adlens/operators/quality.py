@@ -168,12 +168,15 @@ def funnel_violation_rows(df: DataFrame, rules=LISTED_ORDER_RULES) -> DataFrame:
 def sanity_report(df: DataFrame) -> DataFrame:
     """Every quality check of the lifetime export as (check, violations, checked_rows).
 
-    Missing values, zero-spend and funnel-order rules are one conditional
-    aggregate; duplicates and repeated audiences need one grouping each.
+    One read of the table: rows are grouped by every column (copies combine
+    inside each input partition before the shuffle), and every check is a
+    sum over those groups weighted by their copy counts, so missing values,
+    zero-spend and funnel-order rules, duplicates and the row count come
+    from one aggregation.  Repeated audiences group the same groups once
+    more by audience id; both branches share the one shuffle of the table.
     """
-    cols = df.columns
     checks: dict[str, Column] = {}
-    for c in cols:
+    for c in df.columns:
         checks[f"missing:{c}"] = is_missing(c, _floating(df, c))
     zs = zero_spend_conditions()
     checks["zero_spend_any"] = zs["any"]
@@ -181,16 +184,26 @@ def sanity_report(df: DataFrame) -> DataFrame:
         checks[f"zero_spend:{m}"] = zs[m]
     for name, cond in order_conditions().items():
         checks[f"order:{name}"] = cond
-    fused = count_rules(df, checks, "check")
-    dup = duplicate_rows(df).select(F.lit("duplicate_rows").alias("check"),
-                                    F.col("excess_rows").alias("violations"))
-    rep = (df.where(F.col("fb_campaign_id").isNotNull()).groupBy("fb_campaign_id")
-           .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-           .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("violations"))
-           .select(F.lit("repeated_audience_rows").alias("check"), "violations"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    body = fused.unionByName(dup).unionByName(rep)
-    return body.select("check", F.col("violations").cast("long"), total.alias("checked_rows"))
+    names = list(checks)
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies")
+    stats = groups.agg(*[F.coalesce(F.sum(F.when(checks[n], copies)), F.lit(0)).alias(f"_r{i}")
+                         for i, n in enumerate(names)],
+                       F.coalesce(F.sum(copies), F.lit(0)).alias("_rows"),
+                       F.count(F.lit(1)).alias("_distinct"))
+    # The audience conditions sit inside the sums, not in filters, so the
+    # optimizer does not push them into this branch's scan and both branches
+    # keep the same shuffle of the table.
+    per_audience = groups.groupBy("fb_campaign_id").agg(F.sum(copies).alias("_c"))
+    repeated = per_audience.select(F.coalesce(F.sum(F.when(
+        F.col("fb_campaign_id").isNotNull() & (F.col("_c") > 1), F.col("_c"))), F.lit(0))).scalar()
+    entries = [F.struct(F.lit(n).alias("check"), F.col(f"_r{i}").alias("violations")) for i, n in enumerate(names)]
+    entries.append(F.struct(F.lit("duplicate_rows").alias("check"),
+                            (F.col("_rows") - F.col("_distinct")).alias("violations")))
+    entries.append(F.struct(F.lit("repeated_audience_rows").alias("check"), repeated.alias("violations")))
+    out = stats.select(F.explode(F.array(*entries)).alias("_x"), F.col("_rows"))
+    return out.select(F.col("_x.check").alias("check"), F.col("_x.violations").cast("long").alias("violations"),
+                      F.col("_rows").cast("long").alias("checked_rows"))
 
 
 def segment_rows(df: DataFrame, campaign: int, age: str, gender: str, interest: int) -> DataFrame:
