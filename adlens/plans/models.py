@@ -119,9 +119,18 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _default_scales(ads: DataFrame) -> tuple[float, float]:
+    """Sample deviations of CPC and CTR over the clustering input.
+
+    A feature without spread (deviation 0, or fewer than two values) gets an
+    infinite scale, so every scaled value is 0, as with a standard scaler.
+    """
     rows = clustering.grouping_input(ads, clustering.CPC_CTR)
     s = clustering.scale_factors(rows, clustering.CPC_CTR).first()
-    return float(s["s_CPC"]), float(s["s_CTR"])
+
+    def usable(v) -> float:
+        return float(v) if v is not None and float(v) > 0 else float("inf")
+
+    return usable(s["s_CPC"]), usable(s["s_CTR"])
 
 
 def assign_to_centres(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -99,3 +99,19 @@ def test_kmeans_laws(spark, ads_mid):
     for a, b in zip(stats, stats[1:]):
         assert a["hi"] <= b["lo"]
     assert lab.count() == ads_mid.transform(lambda d: clustering.grouping_input(d, clustering.AR)).count()
+
+
+def test_default_scales_without_spread(spark):
+    from adlens.plans import models
+    from adlens.sources.schemas import LIFETIME_SCHEMA
+
+    # Made-up ads whose CPC and CTR are the same on every row.
+    base = {"xyz_campaign_id": 916, "fb_campaign_id": 1, "age": "30-34", "gender": "M", "interest": 15,
+            "Impressions": 1000, "Clicks": 10, "Spent": 5.0, "Total_Conversion": 2, "Approved_Conversion": 1}
+    rows = [tuple({**base, "ad_id": i}[f.name] for f in LIFETIME_SCHEMA.fields) for i in range(4)]
+    ads = spark.createDataFrame(rows, LIFETIME_SCHEMA)
+    s_cpc, s_ctr = models._default_scales(ads)
+    assert s_cpc == math.inf and s_ctr == math.inf
+    out = clustering.assign_to_centres(ads, s_cpc, s_ctr, models.DEFAULT_CENTRES).collect()
+    assert len(out) == 4
+    assert all(r.cluster == 0 and r.distance == 0.5 for r in out)
