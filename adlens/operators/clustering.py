@@ -42,7 +42,11 @@ GROUPINGS = (CPC_CTR, AR)
 
 def grouping_input(ads: DataFrame, g: Grouping) -> DataFrame:
     """Rows with every source feature present, features scaled by their
-    sample deviation over those rows (scalar subqueries)."""
+    sample deviation over those rows (scalar subqueries).
+
+    A feature without spread (deviation 0, or a single row) scales to 0, as
+    with a standard scaler, so every input row keeps its place.
+    """
     r = with_ratios(ads)
     cond = F.lit(True)
     for c in g.source:
@@ -51,7 +55,7 @@ def grouping_input(ads: DataFrame, g: Grouping) -> DataFrame:
     out = rows
     for c, s in zip(g.source, g.scaled):
         dev = rows.select(F.stddev_samp(c)).scalar()
-        out = out.withColumn(s, F.when(dev > 0, F.col(c) / dev))
+        out = out.withColumn(s, F.when(dev > 0, F.col(c) / dev).otherwise(F.lit(0.0)))
     return out
 
 

@@ -115,3 +115,16 @@ def test_default_scales_without_spread(spark):
     out = clustering.assign_to_centres(ads, s_cpc, s_ctr, models.DEFAULT_CENTRES).collect()
     assert len(out) == 4
     assert all(r.cluster == 0 and r.distance == 0.5 for r in out)
+
+
+def test_grouping_input_keeps_rows_without_spread(spark):
+    from adlens.sources.schemas import LIFETIME_SCHEMA
+
+    # Made-up ads: CPC and CTR are equal on every row.
+    base = {"xyz_campaign_id": 916, "fb_campaign_id": 1, "age": "30-34", "gender": "M", "interest": 15,
+            "Impressions": 1000, "Clicks": 10, "Spent": 5.0, "Total_Conversion": 2, "Approved_Conversion": 1}
+    rows = [tuple({**base, "ad_id": i}[f.name] for f in LIFETIME_SCHEMA.fields) for i in range(3)]
+    ads = spark.createDataFrame(rows, LIFETIME_SCHEMA)
+    out = clustering.grouping_input(ads, clustering.CPC_CTR).select(*clustering.CPC_CTR.scaled).collect()
+    assert len(out) == 3
+    assert all(v == 0.0 for r in out for v in r)
