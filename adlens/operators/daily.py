@@ -133,16 +133,31 @@ def restatement_deltas(daily: DataFrame) -> DataFrame:
 
 def late_arrivals(daily: DataFrame) -> DataFrame:
     """Rows per delay in days (UTC report date minus stat date), split into
-    first reports and restatements."""
+    first reports and restatements.
+
+    No window: every distinct report counts at its delay, and an ad-day's
+    first report is the one at its least reported_at, so first reports per
+    delay come from the per-ad-day minimum; restatements are the other
+    reports with a report time.  Both are aggregations that combine inside
+    input partitions before they shuffle, and both read the same shuffle of
+    distinct reports.  Reports without a report time count in ``rows`` only.
+    """
     reports = distinct_reports(daily, ())
-    first = F.min("reported_at").over(Window.partitionBy(*DAY_KEY))
-    marked = reports.select(
-        F.datediff(utc_date("reported_at"), F.col("stat_date")).alias("delay_days"),
-        (F.col("reported_at") == first).alias("_first"))
-    out = marked.groupBy("delay_days").agg(F.count_if("_first").alias("first_reports"),
-                                           F.count_if(~F.col("_first")).alias("restatements"))
-    return out.select(F.col("delay_days").cast("int"), "first_reports", "restatements",
-                      (F.col("first_reports") + F.col("restatements")).alias("rows"))
+
+    def delay(ts: str) -> Column:
+        return F.datediff(utc_date(ts), F.col("stat_date")).cast("int").alias("delay_days")
+
+    per_delay = reports.groupBy(delay("reported_at")).agg(F.count(F.lit(1)).alias("rows"),
+                                                         F.count("reported_at").alias("_timed"))
+    firsts = (reports.groupBy(*DAY_KEY).agg(F.min("reported_at").alias("_first"))
+              .where(F.col("_first").isNotNull())
+              .groupBy(delay("_first")).agg(F.count(F.lit(1)).alias("first_reports")))
+    a, f = per_delay.alias("a"), firsts.alias("f")
+    j = a.join(f, F.col("a.delay_days").eqNullSafe(F.col("f.delay_days")), "left")
+    first = F.coalesce(F.col("f.first_reports"), F.lit(0)).cast("long")
+    return j.select(F.col("a.delay_days").alias("delay_days"), first.alias("first_reports"),
+                    (F.col("a._timed") - first).cast("long").alias("restatements"),
+                    F.col("a.rows").cast("long").alias("rows"))
 
 
 def funnel_totals(rows: DataFrame, keys: list[str], count_ads: Column | None = None) -> DataFrame:
