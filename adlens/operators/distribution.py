@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import nan_as_null
-from adlens.functions.stats import bin_index, linear_quantiles
+from adlens.functions.stats import bin_index, linear_quantiles, null_safe_join_condition
 from adlens.operators.profile import unpivot_columns
 
 
@@ -150,6 +150,8 @@ def pair_bins(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFram
 # KDE settings: grid points per series and bin width as a share of the bandwidth.
 KDE_POINTS = 200
 KDE_BIN_SHARE = 1.0 / 20.0
+# Bandwidths around a bin centre within which its kernel term is evaluated.
+KDE_REACH = 8.0
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
@@ -162,8 +164,12 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
     holding count, sum and sum of squares of the offsets from the bin centre;
     a second-order Taylor expansion of the kernel around each bin centre then
     gives the density from the bins alone, with an error below 1e-5 of 1/h.
-    Work is rows (one pass) plus non-empty bins x grid points, never rows x
-    grid points.  Series with n < 2 or s = 0 give no rows.
+    A bin feeds only the grid points within ``KDE_REACH`` bandwidths of its
+    centre (the kernel is below 1e-14 of its peak beyond), so work is rows
+    (one pass) plus non-empty bins x nearby points, never rows x grid
+    points; points no bin reaches get density 0.  Series keys may be null
+    (an overall series) and are matched null-safely.  Series with n < 2 or
+    s = 0 give no rows.
     """
     keys = list(series)
     v = F.col(value)
@@ -174,7 +180,10 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
     # One row per series (ratios x factor levels).  Factor levels come from
     # the data, so no broadcast is forced: adaptive execution broadcasts the
     # series statistics once their measured size is under the threshold.
-    joined = long.where(v.isNotNull()).join(stats, keys)
+    lv, st = long.where(v.isNotNull()).alias("lv"), stats.alias("st")
+    joined = lv.join(st, null_safe_join_condition(lv, st, keys)).select(
+        *[F.col(f"lv.{k}").alias(k) for k in keys], F.col(f"lv.{value}").alias(value),
+        *[F.col(f"st.{c}") for c in ("n", "h", "lo", "hi")])
     w = F.col("h") * F.lit(bin_share)
     bin_no = F.floor((v - F.col("lo")) / w)
     centre = F.col("lo") + (bin_no + 0.5) * w
@@ -185,13 +194,21 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
         F.sum("_d").alias("_s1"), F.sum(F.col("_d") * F.col("_d")).alias("_s2"))
     start = F.col("lo") - 3.0 * F.col("h")
     step = ((F.col("hi") + 3.0 * F.col("h")) - start) / F.lit(float(points - 1))
-    grid = bins.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    reach = F.lit(KDE_REACH) * F.col("h")
+    first = F.greatest(F.lit(0), F.ceil((F.col("_c") - reach - start) / step).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("_c") + reach - start) / step).cast("int"))
+    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    grid = bins.select("*", F.explode(near).alias("point"))
     x = start + F.col("point").cast("double") * step
     z = (x - F.col("_c")) / F.col("h")
     phi = F.exp(-0.5 * z * z) * F.lit(_INV_SQRT_2PI)
     contrib = phi * (F.col("_k") + z * F.col("_s1") / F.col("h")
                      + (z * z - 1.0) * F.col("_s2") / (2.0 * F.col("h") * F.col("h")))
-    dens = grid.select(*keys, "point", x.alias("x"), contrib.alias("_p"), "n", "h").groupBy(
-        *keys, "point", "x", "n", "h").agg(F.sum("_p").alias("_sum"))
-    return dens.select(*keys, F.col("point").cast("int"), "x",
-                       (F.col("_sum") / (F.col("n") * F.col("h"))).alias("density"))
+    sums = grid.groupBy(*keys, "point").agg(F.sum(contrib).alias("_sum")).alias("sm")
+    full = stats.select(*keys, "n", "h", "lo", "hi",
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).alias("fg")
+    cond = null_safe_join_condition(full, sums, keys) & (F.col("fg.point") == F.col("sm.point"))
+    out = full.join(sums, cond, "left").select(
+        *[F.col(f"fg.{k}").alias(k) for k in keys], F.col("fg.point").alias("point"), "n", "h", "lo", "hi", "_sum")
+    return out.select(*keys, F.col("point").cast("int"), x.alias("x"),
+                      (F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"))

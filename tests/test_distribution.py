@@ -105,3 +105,18 @@ def test_factor_sweep_counts(spark):
                                                  & (F.col("metric") == "Spent")).collect()}
     assert spent[None]["n"] == 0 and spent[None]["mean"] is None
     assert spent["45-49"]["total"] == 4.0 and spent["45-49"]["mean"] == 2.0
+
+
+def test_kde_keeps_series_with_null_key(spark):
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([rng.normal(3, 1, 300), [60.0]])
+    rows = [(None, float(v)) for v in vals] + [("b", float(v)) for v in rng.normal(0, 1, 50)]
+    df = spark.createDataFrame(rows, "series string, value double")
+    got = [r for r in distribution.gaussian_kde(df, ["series"]).collect() if r["series"] is None]
+    assert sorted(r["point"] for r in got) == list(range(200))
+    n = len(vals)
+    h = vals.std(ddof=1) * n ** (-0.2)
+    xs = np.linspace(vals.min() - 3 * h, vals.max() + 3 * h, 200)
+    dens = np.exp(-0.5 * ((xs[:, None] - vals[None, :]) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    pts = sorted(got, key=lambda r: r["point"])
+    assert np.abs(np.array([r["density"] for r in pts]) - dens).max() <= 0.01 * dens.max()
