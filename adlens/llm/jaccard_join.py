@@ -23,8 +23,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.scratch import Scratch, checkpointed
@@ -34,6 +35,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 ORDER_BITS = 19  # the frequency table has 2**19 counters at any corpus size
 PIVOT_ROUNDS = 2
+LIST_ROWS = 10_000  # lists that may be much longer are counted in parts
+FILTER_BITS = 23  # the filter of wanted documents has 2**23 bits at any corpus size
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +92,15 @@ def shingle_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
 
 def indexed_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per text its set's id and size, and its rarest shingles to be indexed."""
-    table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, text_col))
+    frequencies = shingle_frequencies(docs, text_col)
+    usual = int(frequencies.mean())
+    table = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
         size = np.bincount(row, minlength=words.count)
         frequency = table.value[(value >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]
+        parts = 1 + np.maximum(frequency - 2 * usual, 0) // LIST_ROWS
         order = np.lexsort((value, frequency, row))
         place = np.arange(len(row)) - np.searchsorted(row, np.arange(words.count))[row]
         needed = -(-size * LINK_PERCENT // 100)
@@ -103,21 +109,37 @@ def indexed_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             "node": set_ids(row, value, words.count),
             "n": size,
             "prefix": _lists(row[early], value[order][early], words.count),
+            "parts": _lists(row[early], parts[order][early], words.count),
         }
 
-    return map_texts(docs, [id_col], text_col, "node long, n long, prefix array<long>", compute, lower=True)
+    return map_texts(docs, [id_col], text_col, "node long, n long, prefix array<long>, parts array<long>", compute, lower=True)
 
 
 def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the ``wanted`` nodes, each once."""
+    """The shingle sets of the ``wanted`` (node, rep), each once.
+
+    A bit filter of fixed size drops most other documents before they are
+    hashed and shuffled; the join drops the rest.
+    """
+    slot = F.pmod(F.xxhash64("rep"), F.lit(1 << FILTER_BITS)) + 1  # bitmaps count from 1
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    for k, found in bitmaps.collect():
+        bits[(k - 1) * len(found) : k * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    table = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits, bitorder="little"))
+
+    @F.pandas_udf("boolean")
+    def maybe(slots: pd.Series) -> pd.Series:
+        return pd.Series(table.value[slots] > 0)
 
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
         return {"node": set_ids(row, value, words.count), "shingles": _lists(row, value, words.count)}
 
-    picked = docs.join(wanted, F.col("rep") == F.col("doc_id"), "left_semi")
-    sets = map_texts(picked, [], text_col, "node long, shingles array<long>", compute, lower=True)
-    return sets.dropDuplicates(["node"])
+    likely = docs.filter(maybe(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
+    sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<long>", compute, lower=True)
+    kept = sets.join(wanted.withColumnRenamed("node", "wanted"), F.expr("node = wanted and doc_id <=> rep"), "left_semi")
+    return kept.drop("doc_id").dropDuplicates(["node"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,10 +196,13 @@ def _could_link(a: str, b: str) -> Column:
 def link_components(docs: DataFrame, indexed: DataFrame, text_col: str, scratch: Scratch) -> DataFrame:
     """(node, comp) of all sets that are linked with another."""
     nodes = scratch.store(
-        indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"))
     )
-    entries = nodes.select("node", "n", F.col("node").alias("comp"), F.posexplode("prefix").alias("pos", "token"))
-    entries = _open_lists(entries, scratch)
+    entries = nodes.select("node", "n", F.posexplode(F.arrays_zip("prefix", "parts")).alias("pos", "t"))
+    entries = entries.select("node", "n", "pos", F.col("t.prefix").alias("token"), F.col("t.parts").alias("parts"))
+    length = F.count("*").over(Window.partitionBy("token", F.pmod("node", "parts")))
+    entries = entries.withColumn("length", length).filter("length > 1 or parts > 1")
+    entries = scratch.store(entries.select("token", "node", "n", "pos", F.col("node").alias("comp")))
     wanted = scratch.store(nodes.select("node", "rep").join(entries.select("node").distinct(), "node", "left_semi"))
     sets = scratch.store(sets_of(docs, text_col, wanted))
     links = None
