@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.scratch import Scratch, checkpointed
-from adlens.llm.wordhash import Words, map_texts, mix, word_chunks
+from adlens.llm.wordhash import Words, lists, map_texts, mix, slot_table, word_chunks
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
@@ -66,11 +66,6 @@ def set_ids(row: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _lists(row: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
-    offsets = np.searchsorted(row, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64)))
-
-
 def shingle_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     """How many texts have a shingle, summed by the first bits of its hash."""
 
@@ -108,8 +103,8 @@ def indexed_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return {
             "node": set_ids(row, value, words.count),
             "n": size,
-            "prefix": _lists(row[early], value[order][early], words.count),
-            "parts": _lists(row[early], parts[order][early], words.count),
+            "prefix": lists(row[early], value[order][early], words.count),
+            "parts": lists(row[early], parts[order][early], words.count),
         }
 
     return map_texts(docs, [id_col], text_col, "node long, n long, prefix array<long>, parts array<long>", compute, lower=True)
@@ -121,20 +116,16 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     A bit filter of fixed size drops most other documents before they are
     hashed and shuffled; the join drops the rest.
     """
-    slot = F.pmod(F.xxhash64("rep"), F.lit(1 << FILTER_BITS)) + 1  # bitmaps count from 1
-    bitmaps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for k, found in bitmaps.collect():
-        bits[(k - 1) * len(found) : k * len(found)] = np.frombuffer(found, dtype=np.uint8)
-    table = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits, bitorder="little"))
+    slot = F.pmod(F.xxhash64("rep"), F.lit(1 << FILTER_BITS))
+    table = docs.sparkSession.sparkContext.broadcast(slot_table(wanted, slot, FILTER_BITS))
 
     @F.pandas_udf("boolean")
     def maybe(slots: pd.Series) -> pd.Series:
-        return pd.Series(table.value[slots] > 0)
+        return pd.Series(table.value[slots])
 
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
-        return {"node": set_ids(row, value, words.count), "shingles": _lists(row, value, words.count)}
+        return {"node": set_ids(row, value, words.count), "shingles": lists(row, value, words.count)}
 
     likely = docs.filter(maybe(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
     sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<long>", compute, lower=True)
@@ -241,6 +232,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return checkpointed(named.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` (``doc_id``, ``text``) per component: its least id.
+
+    Texts that share an id are judged as one document, but for equal ones, of
+    which one stays.
+    """
+    found = similar_documents(docs)
+    drop = checkpointed(found.filter("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct())
+    again = checkpointed(found.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again")))
+    kept = docs.join(drop, F.expr("doc_id = other"), "left_anti")
+    once = kept.join(again, F.expr("doc_id <=> again"), "left_anti")
+    return once.union(kept.join(again, F.expr("doc_id <=> again"), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and component of every document."""
     return similar_documents(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -86,6 +86,22 @@ def host_rates(flagged: DataFrame, host: str, sign: Column) -> DataFrame:
     return hosts.join(F.broadcast(prior)).select(F.col(host).alias("host"), rate.alias("host_rate"))
 
 
+def _flagged(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the counts, base_failed and signs (how many of the two show)."""
+    signs = (100 * F.col("n_symbols") > SYMBOLS_PER_100_WORDS * F.col("n_words")).cast("int") + (
+        100 * F.col("n_dup_lines") > REPEATED_LINES_PERCENT * F.col("n_lines")
+    ).cast("int")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    return text_counts(docs, keep).withColumns({"base_failed": failed, "signs": signs})
+
+
+def _judged(flagged: DataFrame, rates: DataFrame) -> DataFrame:
+    """``flagged`` with host_rate and kept."""
+    verdict = ~F.col("base_failed") & ((F.col("signs") == 0) | ((F.col("signs") == 1) & (F.col("host_rate") <= TRUSTED_HOST_RATE)))
+    joined = flagged.join(checkpointed(rates).withColumnRenamed("host", "rated"), F.expr("host <=> rated"), "left")
+    return joined.withColumn("kept", verdict)
+
+
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Counts, signs and verdict (``kept``) for every row of ``docs``.
 
@@ -93,20 +109,23 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if its host's shrunk rate is at most ``TRUSTED_HOST_RATE``.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
-    signs = (100 * F.col("n_symbols") > SYMBOLS_PER_100_WORDS * F.col("n_words")).cast("int") + (
-        100 * F.col("n_dup_lines") > REPEATED_LINES_PERCENT * F.col("n_lines")
-    ).cast("int")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    flagged = checkpointed(text_counts(docs, ["doc_id", "host"]).withColumns({"base_failed": failed, "signs": signs}))
-    rates = host_rates(flagged, "host", F.col("base_failed") | (F.col("signs") > 0))
-    verdict = ~F.col("base_failed") & ((F.col("signs") == 0) | ((F.col("signs") == 1) & (F.col("host_rate") <= TRUSTED_HOST_RATE)))
-    joined = flagged.alias("d").join(checkpointed(rates).alias("r"), F.col("d.host").eqNullSafe(F.col("r.host")), "left")
-    return joined.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        verdict.alias("kept"), "signs", "host_rate",
+    flagged = checkpointed(_flagged(docs, ["doc_id", "host"]))
+    return _judged(flagged, host_rates(flagged, "host", F.expr("base_failed or signs > 0"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "signs", "host_rate",
     )
 
 
+def good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns.
+
+    Texts are read twice, for the hosts' rates and for the verdicts, so that
+    they are neither stored nor shuffled.
+    """
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
+    rates = host_rates(_flagged(rows, ["host"]), "host", F.expr("base_failed or signs > 0"))
+    return _judged(_flagged(rows, ["row", "host"]), rates).filter("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts and verdict of every document, hosts taken from ``source``."""
     return quality_rules(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15 | 1
+_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,6 +44,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = _LOWER.copy()
+_PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _IS_FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80
@@ -54,7 +56,7 @@ def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     size = max(CHUNK_BYTES * 2, 1 << int(count).bit_length())
     if size not in _TABLES:
         _TABLES.clear()
-        _TABLES[size] = _powers(_BASE, size), _powers(_INVERSE, size)
+        _TABLES[size] = _powers(BASE, size), _powers(_INVERSE, size)
     return _TABLES[size]
 
 
@@ -99,7 +101,7 @@ class Words:
             return np.zeros(0, np.int64), self.hash[:0]
         value = np.zeros(total, dtype=np.uint64)
         for k in range(size):
-            value = value * np.uint64(_BASE) + self.hash[k : k + total]
+            value = value * np.uint64(BASE) + self.hash[k : k + total]
         first = np.flatnonzero(self.row[:total] == self.row[size - 1 :])
         return first, mix(value[first])
 
@@ -128,8 +130,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data and data.size else np.zeros(0, np.uint8)
 
 
-def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of a text column, some megabytes of whole texts at a time."""
+def word_chunks(column: pa.Array, lower: bool = False, plain: bool = False) -> Iterator[Words]:
+    """The words of a text column, some megabytes of whole texts at a time.
+
+    ``lower`` puts A to Z into lower case; ``plain`` also takes ASCII
+    punctuation for space.
+    """
     if not len(column):
         return
     offsets, everything = text_buffers(column)
@@ -138,8 +144,8 @@ def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         data = everything[offsets[first] : offsets[last]]
-        if lower:
-            data = _LOWER[data]
+        if lower or plain:
+            data = (_PLAIN if plain else _LOWER)[data]
         bounds = offsets[first : last + 1] - offsets[first]
         yield _words(first, last - first, data, bounds)
         first = last
@@ -160,7 +166,7 @@ def _words(first: int, count: int, data: np.ndarray, bounds: np.ndarray) -> Word
 
 
 def map_texts(
-    frame: DataFrame, keep: list[str], text: str, added: str, compute: Callable[[Words], dict], lower: bool = False
+    frame: DataFrame, keep: list[str], text: str, added: str, compute: Callable[[Words], dict], lower: bool = False, plain: bool = False
 ) -> DataFrame:
     """The columns ``keep`` and what ``compute`` makes of the words of ``text``.
 
@@ -173,7 +179,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_chunks(batch.column(len(keep)), lower):
+            for words in word_chunks(batch.column(len(keep)), lower, plain):
                 new = compute(words)
                 kept = [c.slice(words.first, words.count) for c in batch.columns[: len(keep)]]
                 values = [_as_array(new[f.name], arrow.field(f.name).type) for f in fields]
@@ -187,6 +193,26 @@ def _as_array(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def lists(row: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
+    """One list per text of the ``values`` of its ``row`` (rows in order)."""
+    offsets = np.searchsorted(row, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
+def slot_table(frame: DataFrame, slot: Column, bits: int) -> np.ndarray:
+    """Which of the ``2**bits`` values of ``slot`` (from 0) occur in ``frame``.
+
+    The table has the same size however many rows there are.
+    """
+    slot = slot + 1  # bitmaps count from 1
+    maps = frame.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((1 << bits) // 8, dtype=np.uint8)
+    for k, found in maps.collect():
+        part = np.frombuffer(found, dtype=np.uint8)[: len(out)]
+        out[(k - 1) * len(part) : k * len(part)] = part
+    return np.unpackbits(out, bitorder="little").astype(bool)
+
+
 def code_points(data: np.ndarray) -> np.ndarray:
     """Number of code points before each byte, and in all."""
     out = np.zeros(len(data) + 1, dtype=np.int64)
