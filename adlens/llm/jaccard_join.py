@@ -33,7 +33,7 @@ from adlens.llm.wordhash import Words, lists, map_texts, mix, slot_table, word_c
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
-ORDER_BITS = 19  # the frequency table has 2**19 counters at any corpus size
+ORDER_BITS = 16  # the frequency table has 2**16 counters at any corpus size
 PIVOT_ROUNDS = 2
 LIST_ROWS = 10_000  # lists that may be much longer are counted in parts
 FILTER_BITS = 23  # the filter of wanted documents has 2**23 bits at any corpus size

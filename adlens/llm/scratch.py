@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.session import scratch_path, shared_dir
@@ -22,10 +24,16 @@ class Scratch:
         self._count = 0
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Write ``frame`` and read it back."""
+        """Write ``frame`` and read it back.
+
+        Spark deletes shuffle files once the plan that made them is collected
+        as garbage; without the hint, disks would hold those of many steps.
+        """
         path = f"{self._path}/{self._count}"
         self._count += 1
         frame.write.parquet(path)
+        gc.collect()
+        self._spark.sparkContext._jvm.System.gc()
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
