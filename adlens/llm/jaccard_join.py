@@ -129,8 +129,7 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
 
     likely = docs.filter(maybe(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
     sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<long>", compute, lower=True)
-    kept = sets.join(wanted.withColumnRenamed("node", "wanted"), F.expr("node = wanted and doc_id <=> rep"), "left_semi")
-    return kept.drop("doc_id").dropDuplicates(["node"])
+    return sets.join(wanted, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -184,18 +183,24 @@ def _could_link(a: str, b: str) -> Column:
     return (100 + LINK_PERCENT) * most >= LINK_PERCENT * (n + m)
 
 
-def link_components(docs: DataFrame, indexed: DataFrame, text_col: str, scratch: Scratch) -> DataFrame:
+def index_entries(docs: DataFrame, text_col: str, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size and set of each text, one document for each set, and the lists
+    of the index that more than one set is in."""
+    with Scratch(docs.sparkSession, "jaccard-index") as early:
+        indexed = early.store(indexed_sets(docs, "doc_id", text_col))
+        sizes = scratch.store(indexed.select("doc_id", "n", "node"))
+        nodes = indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("n", "prefix", "parts")))
+        nodes = early.store(nodes)
+        reps = scratch.store(nodes.select("node", "rep"))
+        entries = nodes.select("node", "n", F.posexplode(F.arrays_zip("prefix", "parts")).alias("pos", "t"))
+        entries = entries.select("node", "n", "pos", F.col("t.prefix").alias("token"), F.col("t.parts").alias("parts"))
+        length = F.count("*").over(Window.partitionBy("token", F.pmod("node", "parts")))
+        entries = entries.withColumn("length", length).filter("length > 1 or parts > 1")
+        return sizes, reps, scratch.store(entries.select("token", "node", "n", "pos", F.col("node").alias("comp")))
+
+
+def link_components(docs: DataFrame, reps: DataFrame, entries: DataFrame, text_col: str, scratch: Scratch) -> DataFrame:
     """(node, comp) of all sets that are linked with another."""
-    nodes = scratch.store(
-        indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"))
-    )
-    entries = nodes.select("node", "n", F.posexplode(F.arrays_zip("prefix", "parts")).alias("pos", "t"))
-    entries = entries.select("node", "n", "pos", F.col("t.prefix").alias("token"), F.col("t.parts").alias("parts"))
-    length = F.count("*").over(Window.partitionBy("token", F.pmod("node", "parts")))
-    entries = entries.withColumn("length", length).filter("length > 1 or parts > 1")
-    entries = scratch.store(entries.select("token", "node", "n", "pos", F.col("node").alias("comp")))
-    wanted = scratch.store(nodes.select("node", "rep").join(entries.select("node").distinct(), "node", "left_semi"))
-    sets = scratch.store(sets_of(docs, text_col, wanted))
     links = None
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
@@ -207,7 +212,11 @@ def link_components(docs: DataFrame, indexed: DataFrame, text_col: str, scratch:
             other = F.col("x.token") == F.col("y.token")
             pairs = entries.alias("x").join(entries.alias("y"), other & (F.col("x.comp") < F.col("y.comp")) & _could_link("x", "y"))
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        found = scratch.store(linked(scratch.store(pairs), sets))
+        pairs = scratch.store(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = scratch.store(reps.join(wanted, "node", "left_semi"))
+        with Scratch(docs.sparkSession, "jaccard-sets") as own:
+            found = scratch.store(linked(pairs, own.store(sets_of(docs, text_col, wanted))))
         links = found if links is None else links.union(found)
         if turn < PIVOT_ROUNDS:
             comp = components(links)
@@ -220,14 +229,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Per row of ``docs``: doc_id, n_shingles and component_id."""
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        indexed = scratch.store(indexed_sets(docs, "doc_id", "text"))
-        comp = link_components(docs, indexed, "text", scratch)
-        least = indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
+        sizes, reps, entries = index_entries(docs, "text", scratch)
+        comp = link_components(docs, reps, entries, "text", scratch)
+        least = sizes.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
         least = least.join(comp, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
         least = scratch.store(least)
         names = scratch.store(least.groupBy("comp").agg(F.min("least").alias("component_id")))
         names = scratch.store(least.select("node", "comp").join(names, "comp").select("node", "component_id"))
-        named = indexed.select("doc_id", "n", "node").join(names, "node", "left")
+        named = sizes.join(names, "node", "left")
         own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         return checkpointed(named.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id")))
 
