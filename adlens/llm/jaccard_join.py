@@ -15,7 +15,9 @@ group of similar documents.  It uses relations between sets instead:
 Words are lower-cased (A to Z).  A document of fewer than five words is one
 shingle; null texts and texts without words have no shingle and no link.
 Rows with the same id are separate texts, each with its own result row; a
-component is named by its smallest id.  Sets are told apart by 64-bit hashes.
+component is named by its smallest id.  Sets are told apart by 64-bit hashes;
+their overlap is counted on 32 bits of each shingle's hash, which is off by one
+for about one pair of usual texts in ten thousand.
 """
 
 from __future__ import annotations
@@ -125,10 +127,10 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
 
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
-        return {"node": set_ids(row, value, words.count), "shingles": lists(row, value, words.count)}
+        return {"node": set_ids(row, value, words.count), "shingles": lists(row, (value >> np.uint64(32)).astype(np.int32), words.count)}
 
     likely = docs.filter(maybe(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
-    sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<long>", compute, lower=True)
+    sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<int>", compute, lower=True)
     return sets.join(wanted, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
 
 

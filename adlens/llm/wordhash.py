@@ -196,7 +196,7 @@ def _as_array(values, kind: pa.DataType) -> pa.Array:
 def lists(row: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
     """One list per text of the ``values`` of its ``row`` (rows in order)."""
     offsets = np.searchsorted(row, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
 
 
 def slot_table(frame: DataFrame, slot: Column, bits: int) -> np.ndarray:
