@@ -130,8 +130,8 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data and data.size else np.zeros(0, np.uint8)
 
 
-def word_chunks(column: pa.Array, lower: bool = False, plain: bool = False) -> Iterator[Words]:
-    """The words of a text column, some megabytes of whole texts at a time.
+def word_chunks(column: pa.Array, lower: bool = False, plain: bool = False, size: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of a text column, whole texts of about ``size`` bytes at a time.
 
     ``lower`` puts A to Z into lower case; ``plain`` also takes ASCII
     punctuation for space.
@@ -141,7 +141,7 @@ def word_chunks(column: pa.Array, lower: bool = False, plain: bool = False) -> I
     offsets, everything = text_buffers(column)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         data = everything[offsets[first] : offsets[last]]
         if lower or plain:
