@@ -53,6 +53,8 @@ LABELLED_BLOCKS = [
     (0, 1, 9, 0.0, 2, 1.0, 80, 0.0, 1), (0, 1, 80, 0.0, 9, 0.0, 70, 0.1, 1), (0, 1, 70, 0.1, 80, 0.0, 2, 0.0, 1), (0, 1, 2, 0.0, 70, 0.1, 40, 0.0, 1),
     (0, 1, 1, 0.0, 40, 0.0, 8, 0.0, 1), (0, 1, 40, 0.4, 1, 0.0, 8, 0.0, 1), (0, 1, 6, 1.0, 40, 0.0, 30, 0.0, 1), (0, 1, 300, 0.0, 6, 1.0, 8, 0.5, 1),
     (0, 1, 1, 1.0, 12, 0.0, 30, 0.0, 1), (0, 1, 5, 0.0, 8, 0.0, 0, 0.0, 1), (0, 1, 12, 0.0, 4, 1.0, 5, 1.0, 1), (0, 1, 30, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 1, 3, 0.0, 2, 1.0, 2, 1.0, 1), (0, 1, 4, 0.0, 3, 0.0, 2, 1.0, 1), (0, 1, 2, 0.0, 6, 0.0, 0, 0.0, 1), (0, 1, 1, 0.0, 1, 0.0, 1, 0.0, 1),
+    (0, 1, 3, 0.5, 4, 1.0, 0, 0.0, 1), (0, 1, 20, 0.8, 60, 0.0, 3, 1.0, 1), (0, 1, 2, 1.0, 1, 1.0, 7, 0.0, 1), (0, 1, 6, 0.5, 4, 1.0, 0, 0.0, 1),
     (0, 0, 90, 0.0, 7, 0.0, 60, 0.0, 1), (0, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 0, 50, 0.0, 60, 0.1, 3, 1.0, 1), (0, 0, 25, 0.0, 6, 0.0, 45, 0.0, 1),
     (0, 0, 7, 0.0, 1, 1.0, 90, 0.0, 1), (0, 0, 3, 0.0, 60, 0.0, 55, 0.0, 1), (0, 0, 8, 0.0, 50, 0.0, 35, 0.1, 1), (0, 0, 18, 0.2, 40, 0.0, 40, 0.0, 1),
     (0, 0, 25, 0.0, 30, 0.0, 5, 0.3, 1), (0, 0, 20, 0.0, 22, 0.0, 0, 0.0, 1), (0, 0, 12, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 14, 0.1, 25, 0.0, 2, 1.0, 1),
