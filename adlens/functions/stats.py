@@ -16,9 +16,9 @@ from adlens.functions.columns import col
 
 # Simpson steps used for the Student-t tail integral.
 T_TAIL_STEPS = 2000
-# Beyond this value of the scaled angle u = phi * sqrt(dof) the integrand
-# cos(u / sqrt(dof)) ** (dof - 1) is below exp(-100) and is cut off.
-T_TAIL_U_MAX = 15.0
+# Width in the scaled angle u = phi * sqrt(dof) over which the integrand
+# cos(u / sqrt(dof)) ** (dof - 1) falls by more than exp(-100), from any start.
+T_TAIL_WIDTH = 15.0
 
 
 def _simpson(lo: Column, hi: Column, f, steps: int) -> Column:
@@ -50,14 +50,14 @@ def student_t_upper_tail(t: str | Column, dof: str | Column,
     t = col(t).cast("double")
     nu = col(dof).cast("double")
     root = F.sqrt(nu)
-    u_max = F.least(F.lit(math.pi / 2) * root, F.lit(T_TAIL_U_MAX))
-    u_lo = F.least(F.atan(F.abs(t) / root) * root, u_max)
+    u_end = F.lit(math.pi / 2) * root
+    u_lo = F.least(F.atan(F.abs(t) / root) * root, u_end)
 
     def g(u: Column) -> Column:
         return F.pow(F.greatest(F.cos(u / root), F.lit(0.0)), nu - F.lit(1.0))
 
-    tail = _simpson(u_lo, u_max, g, steps)
-    whole = _simpson(F.lit(0.0), u_max, g, steps)
+    tail = _simpson(u_lo, F.least(u_end, u_lo + T_TAIL_WIDTH), g, steps)
+    whole = _simpson(F.lit(0.0), F.least(u_end, F.lit(T_TAIL_WIDTH)), g, steps)
     upper = tail / (F.lit(2.0) * whole)
     p = F.when(t >= 0, upper).otherwise(F.lit(1.0) - upper)
     return F.when(t.isNotNull() & (nu > 0), p)
@@ -82,14 +82,11 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
 
 # Rank error bound of the sketch pass of ``linear_quantiles`` is n / accuracy.
 QUANTILE_SKETCH_ACCURACY = 100_000
-# Groups up to this many values are ranked in one exact aggregation.
-EXACT_QUANTILE_LIMIT = 1_000_000
 
 
 def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      probs: dict[str, float],
-                     accuracy: int = QUANTILE_SKETCH_ACCURACY,
-                     exact_limit: int = EXACT_QUANTILE_LIMIT) -> DataFrame:
+                     accuracy: int = QUANTILE_SKETCH_ACCURACY) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
 
     For sorted non-null values x_0..x_{n-1} the quantile q is the value at
@@ -106,22 +103,11 @@ def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     over those few entries gives exact ranks.  The number of groups must be
     small (a fixed list of columns or metrics in every caller) because the
     per-group bounds are broadcast.
-
-    When the measured size of every group is at most ``exact_limit`` values,
-    a single exact ``percentile`` aggregation is used instead: its buffer
-    holds at most that many values per group.
     """
     from pyspark.sql.window import Window
 
     keys = list(keys)
     names = list(probs)
-    sizes = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= exact_limit:
-        exact = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        agg = exact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                       F.percentile("_v", [float(probs[n]) for n in names]).alias("_q"))
-        return agg.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     delta = 3.0 / accuracy
     sketch_p = []
     for q in probs.values():

@@ -22,7 +22,7 @@ from adlens.operators.features import with_ratios
 from adlens.session import shuffle_partitions
 
 SEED = 7
-MAX_ITER = 100
+MAX_ITER = 10_000  # a fit that needs more passes fails instead of returning centres that still move
 HIST_BINS = 30
 
 
@@ -96,6 +96,8 @@ def fit_kmeans(ads: DataFrame, g: Grouping, seed: int = SEED) -> FittedClusters:
     laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
     km = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=MAX_ITER, tol=0.0)
     model = km.fit(laid)
+    if model.summary.numIter >= MAX_ITER:
+        raise RuntimeError(f"{g.name}: centres still move after {MAX_ITER} passes")
     laid.unpersist()
     centres = sorted(([float(x) for x in c] for c in model.clusterCenters()), key=lambda c: tuple(c))
     cluster, _ = nearest_centre(g.scaled, centres)

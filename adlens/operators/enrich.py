@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.columns import nan_as_null, safe_ratio, trim_space
-from adlens.functions.joins import sized_broadcast
+from adlens.functions.columns import canonical_age, canonical_gender, nan_as_null, safe_ratio, trim_space
 from adlens.operators.daily import campaign_spend
 from adlens.operators.features import campaign_rates
 from adlens.sources.schemas import METRICS
@@ -19,7 +18,7 @@ def campaign_enriched_rates(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     rates = campaign_rates(ads)
     dim = campaigns.select("xyz_campaign_id", trim_space("advertiser").alias("advertiser"), "vertical", "currency")
-    j = rates.join(sized_broadcast(dim), "xyz_campaign_id", "left")
+    j = rates.join(dim, "xyz_campaign_id", "left")
     return j.select("xyz_campaign_id", "advertiser", "vertical", "currency", "rows", "avg_TCR", "avg_ACR")
 
 
@@ -27,7 +26,7 @@ def interest_category_rollup(ads: DataFrame, interests: DataFrame) -> DataFrame:
     """Funnel totals and rates per interest category (null is one group)."""
     base = ads.distinct()
     dim = interests.select("interest", "category")
-    j = base.join(sized_broadcast(dim), "interest", "left")
+    j = base.join(dim, "interest", "left")
     agg = j.groupBy("category").agg(
         F.count_distinct("ad_id").alias("ads"),
         F.count_distinct("interest").alias("interests"),
@@ -70,7 +69,7 @@ def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: flo
     per_day = latest.groupBy("xyz_campaign_id", "stat_date").agg(
         F.coalesce(F.sum(nan_as_null("Spent")), F.lit(0.0)).alias("spent"))
     dim = campaigns.select("xyz_campaign_id", "budget_cap")
-    j = per_day.join(sized_broadcast(dim), "xyz_campaign_id")
+    j = per_day.join(dim, "xyz_campaign_id")
     by_day = Window.partitionBy("xyz_campaign_id").orderBy("stat_date")
     whole = Window.partitionBy("xyz_campaign_id")
     first = F.min("stat_date").over(whole)
@@ -98,7 +97,7 @@ def audience_funnel_dropoff(ads: DataFrame) -> DataFrame:
     """Step-to-step funnel rates per age band and gender, on sums of the
     distinct stored rows: click-through (clicks per 100 impressions),
     enquiries per click and approvals per enquiry (null when a step is 0)."""
-    base = ads.distinct()
+    base = ads.distinct().withColumns({"age": canonical_age("age"), "gender": canonical_gender("gender")})
     agg = base.groupBy("age", "gender").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m)

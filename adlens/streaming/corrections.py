@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adlens.operators.reconcile import apply_final_changes, final_changes
-from adlens.session import join_path
+from adlens.session import join_path, path_exists
 from adlens.sources.schemas import CORRECTIONS_SCHEMA, LIFETIME_COLUMNS, METRICS
 from adlens.streaming.merge import (
     stream_path,
@@ -50,13 +50,16 @@ class CorrectionMerger:
         self.work_dir = work_dir
         self.buckets = buckets
         self.state_path = join_path(work_dir, "final_changes")
+        self.base_path = join_path(work_dir, "base")
         self.table_path = join_path(work_dir, "lifetime")
 
     def initialise(self) -> None:
-        """Write the distinct lifetime rows as the starting table."""
-        if not table_exists(self.spark, self.table_path):
-            base = self.lifetime.distinct().withColumn("bucket", bucket_of("ad_id", self.buckets))
-            base.write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        """Write the distinct lifetime rows by bucket, as the base that changes
+        apply to and as the starting table."""
+        for path in (self.base_path, self.table_path):
+            if not path_exists(self.spark, join_path(path, "_SUCCESS")):
+                base = self.lifetime.distinct().withColumn("bucket", bucket_of("ad_id", self.buckets))
+                base.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if committed(self.spark, self.work_dir, batch_id):
@@ -72,15 +75,16 @@ class CorrectionMerger:
             ).select("ad_id", "_c.*").select(*schema.fieldNames())
             overwrite_partitions(merged, self.state_path, "bucket")
             state = read_partitions(self.spark, self.state_path, "bucket", touched, schema)
-            base = self.lifetime.withColumn("bucket", bucket_of("ad_id", self.buckets)).where(
-                F.col("bucket").isin(touched))
-            result = apply_final_changes(base.drop("bucket"), state.drop("bucket"))
-            overwrite_partitions(result.withColumn("bucket", bucket_of("ad_id", self.buckets)),
-                                 self.table_path, "bucket")
+            base = self.spark.read.parquet(self.base_path).where(F.col("bucket").isin(touched))
+            result = apply_final_changes(base.select(*LIFETIME_COLUMNS), state.drop("bucket"))
+            result = result.withColumn("bucket", bucket_of("ad_id", self.buckets))
+            # A row without an ad in each touched bucket: one that deletes emptied is rewritten too.
+            marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+            overwrite_partitions(result.unionByName(marks, allowMissingColumns=True), self.table_path, "bucket")
         mark_committed(self.spark, self.work_dir, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*LIFETIME_COLUMNS)
+        return self.spark.read.parquet(self.table_path).where(F.col("ad_id").isNotNull()).select(*LIFETIME_COLUMNS)
 
 
 def corrections_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

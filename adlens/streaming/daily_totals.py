@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from adlens.functions.columns import utc_date
 from adlens.operators.daily import funnel_totals
@@ -112,6 +112,9 @@ class DailyTotalsMerger:
         watermark = newest.agg(F.max("d")).first()[0]
         totals = self.spark.read.parquet(self.totals_path)
         closed = totals.where(F.date_add(F.col("stat_date"), self.late_limit) < F.lit(watermark))
+        if table_exists(self.spark, self.closed_path):
+            before = self.spark.read.parquet(self.closed_path).select("stat_date").distinct()
+            closed = closed.join(before, "stat_date", "left_anti")
         overwrite_partitions(closed.withColumn("closed_at", F.lit(watermark)), self.closed_path, "stat_date")
 
     def totals(self) -> DataFrame:
@@ -140,6 +143,7 @@ def stream_totals(spark: SparkSession, source: str, work_dir: str, late_limit: i
     query.awaitTermination()
     cols = TOTAL_COLUMNS + (["late_rows"] if late_limit is not None else [])
     if not table_exists(spark, merger.totals_path):
-        schema = StructType([StructField(c, LongType(), True) for c in cols])
+        kinds = {"xyz_campaign_id": IntegerType(), "stat_date": DateType()} | dict.fromkeys(("Spent", "CTR", "CPC", "TCR"), DoubleType())
+        schema = StructType([StructField(c, kinds.get(c, LongType()), True) for c in cols])
         return spark.createDataFrame([], schema)
     return merger.totals().select(*cols)

@@ -22,6 +22,11 @@ def test_t_tail_known_values(spark, t, dof, p, tol):
     assert abs(got - p) < tol
 
 
+def test_t_tail_of_large_values_is_positive(spark):
+    got = spark.range(1).select(student_t_upper_tail(F.lit(20.0), F.lit(100_000)).alias("p")).first()["p"]
+    assert 2.7e-89 < got < 6e-89  # the normal tail is 2.75e-89, t's is a little heavier
+
+
 def test_t_tail_is_symmetric(spark):
     row = spark.range(1).select(student_t_upper_tail(F.lit(1.3), F.lit(12)).alias("a"),
                                 student_t_upper_tail(F.lit(-1.3), F.lit(12)).alias("b")).first()
@@ -33,15 +38,15 @@ def test_t_tail_null_input(spark):
     assert got["p"] is None
 
 
-@pytest.mark.parametrize("accuracy,limit", [(50, 0), (100_000, 0), (100_000, 10**6)])
-def test_linear_quantiles_match_numpy(spark, accuracy, limit):
+@pytest.mark.parametrize("accuracy", [50, 100_000])
+def test_linear_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(3)
     values = [("a", float(x)) for x in rng.integers(0, 40, 1500)]
     values += [("b", float(x)) for x in rng.normal(size=700)]
     values += [("c", 5.0), (None, 1.0), (None, 2.0), ("d", None)]
     df = spark.createDataFrame(values, "g string, v double")
     got = {r["g"]: r for r in linear_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75},
-                                               accuracy=accuracy, exact_limit=limit).collect()}
+                                               accuracy=accuracy).collect()}
     for g in ("a", "b", "c", None):
         xs = np.array([v for k, v in values if k == g and v is not None])
         want = np.quantile(xs, [0.25, 0.5, 0.75])

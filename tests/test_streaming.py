@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from adlens.operators import daily, reconcile
-from adlens.sources.schemas import LIFETIME_COLUMNS
+from adlens.sources.schemas import CORRECTIONS_SCHEMA, LIFETIME_COLUMNS, LIFETIME_SCHEMA
 from adlens.sources.tables import read_table
 from adlens.streaming.corrections import CorrectionMerger, merge_corrections_stream
 from adlens.streaming.daily_totals import LATE_LIMIT_DAYS, stream_totals
@@ -50,6 +50,19 @@ def test_corrections_stream_equals_batch_after_restart(spark, odd_dir):
     assert _rows(got) == _rows(expected)
 
 
+def test_deletes_can_empty_a_bucket(spark):
+    metrics = "Impressions long, Clicks long, Total_Conversion long, Approved_Conversion long, Spent double"
+    ads = spark.createDataFrame([(1, 5, 1, 0, 0, 1.0), (2, 6, 2, 0, 0, 2.0)], f"ad_id long, {metrics}")
+    ads = ads.select(*[F.col(c) if c in ads.columns else F.lit(None).cast(LIFETIME_SCHEMA[c].dataType).alias(c) for c in LIFETIME_COLUMNS])
+    change = spark.sql("select 1L change_id, 1L ad_id, 'delete' op, timestamp'2026-02-01' changed_at, null reason")
+    feed = change.select(*[F.col(f.name).cast(f.dataType) if f.name in change.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CORRECTIONS_SCHEMA])
+    merger = CorrectionMerger(spark, ads, tempfile.mkdtemp(prefix="work-"))
+    merger.initialise()
+    merger(feed, 0)
+    assert [r.ad_id for r in merger.table().collect()] == [2]
+    assert _rows(merger.table()) == _rows(reconcile.apply_corrections(ads, feed).select(*LIFETIME_COLUMNS))
+
+
 def test_corrections_replay_changes_nothing(spark, sf_small):
     ads = read_table(spark, sf_small, "ad_performance")
     feed = read_table(spark, sf_small, "ad_corrections")
