@@ -99,11 +99,11 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
     stages = [
         RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         *(NGram(n=n, inputCol="words", outputCol=f"grams{n}") for n in (1, 2, 3)),
-        *(HashingTF(numFeatures=1 << 12, binary=True, inputCol=f"grams{n}", outputCol=f"counts{n}") for n in (1, 2, 3)),
+        *(HashingTF(numFeatures=1 << 10, binary=True, inputCol=f"grams{n}", outputCol=f"counts{n}") for n in (1, 2, 3)),
         VectorAssembler(inputCols=["counts1", "counts2", "counts3"], outputCol="features"),
     ]
     label = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    regression = LogisticRegression(regParam=0.01, maxIter=50)
+    regression = LogisticRegression(regParam=0.01, maxIter=25)
     model = Pipeline(stages=[*stages, regression]).fit(label.transform(labelled.filter("not held_back")))
     held = classified(labelled.filter("held_back or family = 'unknown'"), model, label.labels).select("family", "answer", "certainty").collect()
     right = lambda least: sum((r.answer if r.certainty >= least else UNKNOWN) == r.family for r in held)
