@@ -11,6 +11,9 @@ group of similar documents.  It uses relations between sets instead:
 * A set similar to one whose answers are known inherits them: each list first
   compares its members with one pivot, members linked to it join its component,
   and only members of different components are compared further.
+* Each set has a parity sketch, about a bit for each shingle.  Two sketches
+  never differ in more bits than their sets do in shingles, so most pairs are
+  ruled out before any set is fetched.
 
 Words are lower-cased (A to Z).  A document of fewer than five words is one
 shingle; null texts and texts without words have no shingle and no link.
@@ -68,6 +71,18 @@ def set_ids(row: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     return total.view(np.int64)
 
 
+def parity_sketches(row: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
+    """Per text a list of 64-bit words: bit i is the parity of the number of its
+    shingles whose hash ends in i.  The width is a power of two, at least the
+    set's size and 64."""
+    size = np.bincount(row, minlength=count)
+    width = np.left_shift(1, np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64))
+    start = np.cumsum(width) - width
+    bits = np.bincount(start[row] + (value & (width[row] - 1).astype(np.uint64)).astype(np.int64), minlength=int(width.sum())) & 1
+    packed = np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
+    return lists(np.repeat(np.arange(count), width // 64), packed, count)
+
+
 def shingle_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     """How many texts have a shingle, summed by the first bits of its hash."""
 
@@ -105,11 +120,13 @@ def indexed_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return {
             "node": set_ids(row, value, words.count),
             "n": size,
+            "sketch": parity_sketches(row, value, words.count),
             "prefix": lists(row[early], value[order][early], words.count),
             "parts": lists(row[early], parts[order][early], words.count),
         }
 
-    return map_texts(docs, [id_col], text_col, "node long, n long, prefix array<long>, parts array<long>", compute, lower=True)
+    added = "node long, n long, sketch array<long>, prefix array<long>, parts array<long>"
+    return map_texts(docs, [id_col], text_col, added, compute, lower=True)
 
 
 def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
@@ -134,6 +151,26 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     return sets.join(wanted, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
 
 
+def _folded(sketch: Column, words: Column) -> Column:
+    """``sketch`` at the width of ``words``, which is its own or half of it."""
+    half = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > words, half).otherwise(sketch)
+
+
+def alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) whose sketches allow a link; loses no linked pair.
+
+    The sizes of a pair differ by a quarter at most, their widths by one step.
+    """
+    a = reps.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("ka"))
+    b = reps.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("kb"))
+    words = F.least(F.size("ka"), F.size("kb"))
+    unequal = F.zip_with(_folded(F.col("ka"), words), _folded(F.col("kb"), words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(unequal, F.lit(0), lambda total, bits: total + bits)
+    allowed = (100 - LINK_PERCENT) * (F.col("na") + F.col("nb"))
+    return pairs.join(a, "a").join(b, "b").filter((100 + LINK_PERCENT) * differ <= allowed).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose sets are similar enough, by exact overlap."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
@@ -186,14 +223,14 @@ def _could_link(a: str, b: str) -> Column:
 
 
 def index_entries(docs: DataFrame, text_col: str, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The size and set of each text, one document for each set, and the lists
-    of the index that more than one set is in."""
+    """The size and set of each text, one document and the sketch of each set,
+    and the lists of the index that more than one set is in."""
     with Scratch(docs.sparkSession, "jaccard-index") as early:
         indexed = early.store(indexed_sets(docs, "doc_id", text_col))
         sizes = scratch.store(indexed.select("doc_id", "n", "node"))
-        nodes = indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("n", "prefix", "parts")))
+        nodes = indexed.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("n", "sketch", "prefix", "parts")))
         nodes = early.store(nodes)
-        reps = scratch.store(nodes.select("node", "rep"))
+        reps = scratch.store(nodes.select("node", "rep", "n", "sketch"))
         entries = nodes.select("node", "n", F.posexplode(F.arrays_zip("prefix", "parts")).alias("pos", "t"))
         entries = entries.select("node", "n", "pos", F.col("t.prefix").alias("token"), F.col("t.parts").alias("parts"))
         length = F.count("*").over(Window.partitionBy("token", F.pmod("node", "parts")))
@@ -214,9 +251,9 @@ def link_components(docs: DataFrame, reps: DataFrame, entries: DataFrame, text_c
             other = F.col("x.token") == F.col("y.token")
             pairs = entries.alias("x").join(entries.alias("y"), other & (F.col("x.comp") < F.col("y.comp")) & _could_link("x", "y"))
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        pairs = scratch.store(pairs)
+        pairs = scratch.store(alike(scratch.store(pairs), reps))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = scratch.store(reps.join(wanted, "node", "left_semi"))
+        wanted = scratch.store(reps.select("node", "rep").join(wanted, "node", "left_semi"))
         with Scratch(docs.sparkSession, "jaccard-sets") as own:
             found = scratch.store(linked(pairs, own.store(sets_of(docs, text_col, wanted))))
         links = found if links is None else links.union(found)
