@@ -28,7 +28,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,16 +137,13 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("rep"), F.lit(1 << FILTER_BITS))
     table = docs.sparkSession.sparkContext.broadcast(slot_table(wanted, slot, FILTER_BITS))
 
-    @F.pandas_udf("boolean")
-    def maybe(slots: pd.Series) -> pd.Series:
-        return pd.Series(table.value[slots])
-
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
         return {"node": set_ids(row, value, words.count), "shingles": lists(row, (value >> np.uint64(32)).astype(np.int32), words.count)}
 
-    likely = docs.filter(maybe(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
-    sets = map_texts(likely, ["doc_id"], text_col, "node long, shingles array<int>", compute, lower=True)
+    slots = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("slot"), text_col)
+    added = "node long, shingles array<int>"
+    sets = map_texts(slots, ["slot"], text_col, added, compute, lower=True, wanted=lambda slot: table.value[slot.to_numpy()])
     return sets.join(wanted, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
 
 

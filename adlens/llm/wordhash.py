@@ -166,12 +166,14 @@ def _words(first: int, count: int, data: np.ndarray, bounds: np.ndarray) -> Word
 
 
 def map_texts(
-    frame: DataFrame, keep: list[str], text: str, added: str, compute: Callable[[Words], dict], lower: bool = False, plain: bool = False
+    frame: DataFrame, keep: list[str], text: str, added: str, compute: Callable[[Words], dict],
+    lower: bool = False, plain: bool = False, wanted: Callable[[pa.Array], np.ndarray] | None = None,
 ) -> DataFrame:
     """The columns ``keep`` and what ``compute`` makes of the words of ``text``.
 
     ``added`` declares the new columns; ``compute`` gets whole texts, some at a
     time, and returns an array of one value per text for each of them.
+    ``wanted`` tells from the first kept column which rows to take.
     """
     fields = StructType.fromDDL(added).fields
     schema = StructType([*(frame.schema[c] for c in keep), *fields])
@@ -179,6 +181,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted:
+                batch = batch.filter(pa.array(wanted(batch.column(0))))
             for words in word_chunks(batch.column(len(keep)), lower, plain):
                 new = compute(words)
                 kept = [c.slice(words.first, words.count) for c in batch.columns[: len(keep)]]
