@@ -1,10 +1,11 @@
 """Quality rules per document, tempered by how often a host breaks them.
 
 A document fails outright when it is too short or mostly repeats itself.  Two
-softer signs, many symbols and repeated lines, are weighed with the host: the
-share of a host's documents that show a sign is shrunk towards the share over
-all hosts by a beta prior fitted to the hosts (method of moments).  Documents
-without a sign are always kept, whatever their host.
+softer signs, many symbols and repeated lines, are weighed with the host: a sign
+that is rare there is a slip, a common one marks junk.  Each sign has its own
+rate per host, among the documents that don't fail outright, shrunk towards the
+rate over all hosts by a beta prior fitted to the hosts (method of moments).
+Documents without a sign are always kept, whatever their host.
 
 Null and empty texts have no words and fail.  Every row gets a row of its own,
 repeated ids too; a null host is a host like any other.
@@ -24,7 +25,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS_PER_100_WORDS = 10  # more count as one sign
 REPEATED_LINES_PERCENT = 30  # of the lines with words; more count as one sign
-TRUSTED_HOST_RATE = 0.05  # hosts at or below may show one sign
+TRUSTED_HOST_RATE = 0.05  # a sign that a host shows at most so often is let pass
+
+SIGNS = {
+    "symbols": f"100 * n_symbols > {SYMBOLS_PER_100_WORDS} * n_words",
+    "lines": f"100 * n_dup_lines > {REPEATED_LINES_PERCENT} * n_lines",
+}
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
@@ -60,16 +66,20 @@ def text_counts(docs: DataFrame, keep: list[str], text_col: str = "text") -> Dat
     return map_texts(docs, keep, text_col, _COUNTS, _counts)
 
 
-def host_rates(flagged: DataFrame, host: str, sign: Column) -> DataFrame:
-    """Per host the share of documents with ``sign``, shrunk by a beta prior.
+def host_rates(flagged: DataFrame) -> DataFrame:
+    """Per host and sign the share of documents with it, shrunk by a beta prior.
 
-    The prior's mean is the share over all documents and its weight follows
-    from the spread of the hosts' shares beyond what chance gives.  One host,
-    or hosts without such spread, all get the overall share.
+    Documents that fail outright don't count.  The prior's mean is the share over
+    all documents and its weight follows from the spread of the hosts' shares
+    beyond what chance gives.  One host, or hosts without such spread, all get
+    the overall share.
     """
-    hosts = flagged.groupBy(host).agg(F.count("*").alias("n"), F.sum(sign.cast("long")).alias("bad"))
+    counts = (F.count_if(F.expr(sign)).alias(name) for name, sign in SIGNS.items())
+    hosts = checkpointed(flagged.filter("not base_failed").groupBy("host").agg(F.count("*").alias("n"), *counts))
+    per_sign = F.create_map(*(c for name in SIGNS for c in (F.lit(name), F.col(name))))
+    hosts = hosts.select("host", "n", F.explode(per_sign).alias("sign", "bad"))
     share = F.col("bad") / F.col("n")
-    prior = hosts.agg(
+    prior = hosts.groupBy("sign").agg(
         (F.sum("bad") / F.sum("n")).alias("mean"), F.count("*").alias("hosts"), F.sum("n").alias("total"),
         F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("bad") * share).alias("raw"),
     )
@@ -79,38 +89,39 @@ def host_rates(flagged: DataFrame, host: str, sign: Column) -> DataFrame:
         F.col("total") - F.col("squares") / F.col("total"),
     )
     weight = F.when(between > 0, F.greatest(chance / between - 1, F.lit(0.0))).otherwise(F.lit(float("inf")))
-    prior = prior.select("mean", weight.alias("weight"))
+    prior = prior.select("sign", "mean", weight.alias("weight"))
     rate = F.when(F.col("weight") == float("inf"), F.col("mean")).otherwise(
         (F.col("bad") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
     )
-    return hosts.join(F.broadcast(prior)).select(F.col(host).alias("host"), rate.alias("host_rate"))
+    return hosts.join(F.broadcast(prior), "sign").select("host", "sign", rate.alias("host_rate"))
 
 
 def _flagged(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep``, the counts, base_failed and signs (how many of the two show)."""
-    signs = (100 * F.col("n_symbols") > SYMBOLS_PER_100_WORDS * F.col("n_words")).cast("int") + (
-        100 * F.col("n_dup_lines") > REPEATED_LINES_PERCENT * F.col("n_lines")
-    ).cast("int")
+    """``keep``, the counts, base_failed, signs (how many show) and the only sign, if one."""
+    signs = sum(F.expr(sign).cast("int") for sign in SIGNS.values())
+    only = F.when(signs == 1, F.coalesce(*(F.when(F.expr(sign), name) for name, sign in SIGNS.items())))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return text_counts(docs, keep).withColumns({"base_failed": failed, "signs": signs})
+    return text_counts(docs, keep).withColumns({"base_failed": failed, "signs": signs, "sign": only})
 
 
 def _judged(flagged: DataFrame, rates: DataFrame) -> DataFrame:
     """``flagged`` with host_rate and kept."""
     verdict = ~F.col("base_failed") & ((F.col("signs") == 0) | ((F.col("signs") == 1) & (F.col("host_rate") <= TRUSTED_HOST_RATE)))
-    joined = flagged.join(checkpointed(rates).withColumnRenamed("host", "rated"), F.expr("host <=> rated"), "left")
+    rates = checkpointed(rates).select(F.col("host").alias("rated"), F.col("sign").alias("rated_sign"), "host_rate")
+    joined = flagged.join(rates, F.expr("host <=> rated and sign = rated_sign"), "left")
     return joined.withColumn("kept", verdict)
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Counts, signs and verdict (``kept``) for every row of ``docs``.
 
-    A document with both signs is dropped; one with a single sign stays only
-    if its host's shrunk rate is at most ``TRUSTED_HOST_RATE``.
+    A document with both signs is dropped; one with a single sign stays only if
+    its host's shrunk rate of that sign (``host_rate``, null for other documents)
+    is at most ``TRUSTED_HOST_RATE``.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
     flagged = checkpointed(_flagged(docs, ["doc_id", "host"]))
-    return _judged(flagged, host_rates(flagged, "host", F.expr("base_failed or signs > 0"))).select(
+    return _judged(flagged, host_rates(flagged)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "signs", "host_rate",
     )
 
@@ -122,7 +133,7 @@ def good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "sou
     they are neither stored nor shuffled.
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
-    rates = host_rates(_flagged(rows, ["host"]), "host", F.expr("base_failed or signs > 0"))
+    rates = host_rates(_flagged(rows, ["host"]))
     return _judged(_flagged(rows, ["row", "host"]), rates).filter("kept").select("row.*")
 
 
