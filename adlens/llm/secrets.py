@@ -4,8 +4,9 @@ Patterns find candidates: assignments to names such as ``password``, access key
 ids, long hexadecimal strings, and long mixed strings.  Each value is then
 counted over the corpus by distinct repositories and owners.  A value that many
 owners hold is an example that was copied around; one that a single owner
-holds may be live.  Mixed strings are no secret by their looks alone, so they
-count only where one owner holds them.
+holds may be live.  Mixed strings are no secret by their looks alone, so those
+that were widely copied are left out of the spans.  Copies of one text count as
+one holder there: a copied document doesn't make its credentials examples.
 
 Everything runs as Spark column expressions.  Null and empty texts have no
 candidates, every row has a result row, and a null owner is an owner like any
@@ -28,6 +29,7 @@ KINDS = [
     ("mixed", "[A-Za-z0-9+/_-]{32,}", 0, 32),
 ]
 MIXED = 3
+FEW_HOLDERS = 5  # a mixed string with more is a widely copied example
 _SPAN = "array<struct<start:int,kind:int,end:int,value:long>>"
 
 
@@ -58,27 +60,31 @@ def _named(spans: Column) -> Column:
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
-    """Per value the number of distinct repositories and owners that hold it."""
+    """Per value the number of distinct repositories and owners that hold it, and
+    of holders: owners again, but all copies of a text belong to its least owner."""
     held = candidates.groupBy("value", "owner", "repository").agg(F.count("*").alias("times"))
     owners = held.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    return owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    owners = owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    texts = candidates.groupBy("value", "text_id").agg(F.min("owner").alias("owner"))
+    holders = texts.groupBy("value", "owner").agg(F.count("*").alias("texts")).groupBy("value").agg(F.count("*").alias("holders"))
+    return owners.join(holders, "value")
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_assign, n_access, n_hex, base_sha256 (hash
-    of their spans), spans (those and mixed strings of one owner), n_live
-    (candidates of one owner) and n_shared (of several)."""
+    of their spans), spans (those and mixed strings that few hold), n_live
+    (candidates of one owner) and n_shared (of several), mixed strings included."""
     text = F.col(f"`{text_col}`")
     base = F.array_sort(F.concat(*(_candidates(text, kind) for kind in range(MIXED))))
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), owner.alias("owner"), repository.alias("repository"), base.alias("base"), _candidates(text, MIXED).alias("mixed"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_id"), owner.alias("owner"), repository.alias("repository"), base.alias("base"), _candidates(text, MIXED).alias("mixed"))
     apart = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     rows = checkpointed(rows.withColumns({"mixed": F.filter("mixed", apart), "row": F.monotonically_increasing_id()}))
-    some = rows.filter("size(base) + size(mixed) > 0").select("row", "owner", "repository", F.explode(F.concat("base", "mixed")).alias("span"))
+    some = rows.filter("size(base) + size(mixed) > 0").select("row", "text_id", "owner", "repository", F.explode(F.concat("base", "mixed")).alias("span"))
     some = some.select("*", F.col("span.value").alias("value"))
     owned = some.join(value_owners(some), "value").groupBy("row").agg(
-        F.collect_list(F.when((F.col("span.kind") == MIXED) & (F.col("owners") == 1), F.col("span"))).alias("more"),
+        F.collect_list(F.when((F.col("span.kind") == MIXED) & (F.col("holders") <= FEW_HOLDERS), F.col("span"))).alias("more"),
         F.count_if(F.col("owners") == 1).alias("n_live"),
-        F.count_if((F.col("owners") > 1) & (F.col("span.kind") != MIXED)).alias("n_shared"),
+        F.count_if(F.col("owners") > 1).alias("n_shared"),
     )
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     everything = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(_SPAN))))
