@@ -3,8 +3,10 @@
 A page is cut into flat blocks of text at the borders of its block elements.
 Each block has a word count and a link density (share of words inside links), and
 those of its neighbours; where it stands says whether an element around it is
-page furniture by tag, role or class name, or an article.  A decision tree,
-trained on the small table of labelled blocks below, picks the main text.
+page furniture by its tag or plain name, hints at furniture somewhere in its class
+names, or is an article.  Hints often describe a wrapper's layout, so they end at
+an article, and long blocks outweigh them.  A decision tree, trained on the small
+table of labelled blocks below, picks the main text.
 
 Scripts, styles, comments and other content that browsers don't show are never
 text.  Character references are decoded, white space in a block becomes one
@@ -44,22 +46,36 @@ _HINT = re.compile(
     re.I,
 )
 
-FEATURES = ["furniture", "article", "words", "links", "words_before", "links_before", "words_after", "links_after"]
+# Names that as a whole say what an element holds.
+_NAME = re.compile(
+    r"(?:^|[\s\"'])(?:ads?|advert\w*|sponsored|cookies?(?:-\w+)?|consent|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|complementary|"
+    r"comments?|comment-\w+|replies|respond|disqus|share|sharing|social|related(?:-\w+)?|recommended(?:-\w+)?|newsletter|popup|modal|pagination)(?:$|[\s\"'])",
+    re.I,
+)
+
+FEATURES = ["furniture", "hint", "article", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 # Blocks of usual pages: the features in order, then 1 for main text.
 LABELLED_BLOCKS = [
-    (1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (1, 0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (1, 0, 12, 0.0, 3, 1.0, 40, 0.0, 0), (1, 0, 60, 0.0, 12, 0.0, 80, 0.0, 0),
-    (1, 1, 25, 0.0, 90, 0.0, 30, 0.0, 0), (1, 1, 4, 1.0, 60, 0.0, 5, 1.0, 0), (1, 0, 200, 0.0, 90, 0.0, 0, 0.0, 0), (1, 1, 110, 0.1, 80, 0.0, 3, 0.0, 0),
-    (1, 0, 8, 0.3, 70, 0.0, 0, 0.0, 0), (1, 1, 2, 0.0, 45, 0.0, 50, 0.0, 0), (1, 0, 30, 0.5, 1, 0.0, 9, 1.0, 0), (1, 1, 9, 0.0, 9, 0.0, 9, 0.0, 0),
-    (0, 1, 9, 0.0, 2, 1.0, 80, 0.0, 1), (0, 1, 80, 0.0, 9, 0.0, 70, 0.1, 1), (0, 1, 70, 0.1, 80, 0.0, 2, 0.0, 1), (0, 1, 2, 0.0, 70, 0.1, 40, 0.0, 1),
-    (0, 1, 1, 0.0, 40, 0.0, 8, 0.0, 1), (0, 1, 40, 0.4, 1, 0.0, 8, 0.0, 1), (0, 1, 6, 1.0, 40, 0.0, 30, 0.0, 1), (0, 1, 300, 0.0, 6, 1.0, 8, 0.5, 1),
-    (0, 1, 1, 1.0, 12, 0.0, 30, 0.0, 1), (0, 1, 5, 0.0, 8, 0.0, 0, 0.0, 1), (0, 1, 12, 0.0, 4, 1.0, 5, 1.0, 1), (0, 1, 30, 0.0, 0, 0.0, 0, 0.0, 1),
-    (0, 1, 3, 0.0, 2, 1.0, 2, 1.0, 1), (0, 1, 4, 0.0, 3, 0.0, 2, 1.0, 1), (0, 1, 2, 0.0, 6, 0.0, 0, 0.0, 1), (0, 1, 1, 0.0, 1, 0.0, 1, 0.0, 1),
-    (0, 1, 3, 0.5, 4, 1.0, 0, 0.0, 1), (0, 1, 20, 0.8, 60, 0.0, 3, 1.0, 1), (0, 1, 2, 1.0, 1, 1.0, 7, 0.0, 1), (0, 1, 6, 0.5, 4, 1.0, 0, 0.0, 1),
-    (0, 0, 90, 0.0, 7, 0.0, 60, 0.0, 1), (0, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 0, 50, 0.0, 60, 0.1, 3, 1.0, 1), (0, 0, 25, 0.0, 6, 0.0, 45, 0.0, 1),
-    (0, 0, 7, 0.0, 1, 1.0, 90, 0.0, 1), (0, 0, 3, 0.0, 60, 0.0, 55, 0.0, 1), (0, 0, 8, 0.0, 50, 0.0, 35, 0.1, 1), (0, 0, 18, 0.2, 40, 0.0, 40, 0.0, 1),
-    (0, 0, 25, 0.0, 30, 0.0, 5, 0.3, 1), (0, 0, 20, 0.0, 22, 0.0, 0, 0.0, 1), (0, 0, 12, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 14, 0.1, 25, 0.0, 2, 1.0, 1),
-    (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 0, 2, 1.0, 1, 1.0, 7, 0.0, 0), (0, 0, 5, 1.0, 50, 0.0, 4, 1.0, 0), (0, 0, 40, 0.9, 3, 1.0, 6, 1.0, 0),
-    (0, 0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 0, 6, 0.5, 4, 1.0, 0, 0.0, 0), (0, 0, 4, 0.0, 3, 0.0, 2, 1.0, 0), (0, 0, 20, 0.8, 60, 0.0, 3, 1.0, 0),
+    (1, 0, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (1, 0, 0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (1, 0, 0, 12, 0.0, 3, 1.0, 40, 0.0, 0), (1, 0, 0, 60, 0.0, 12, 0.0, 80, 0.0, 0),
+    (1, 0, 1, 25, 0.0, 90, 0.0, 30, 0.0, 0), (1, 0, 1, 4, 1.0, 60, 0.0, 5, 1.0, 0), (1, 0, 0, 200, 0.0, 90, 0.0, 0, 0.0, 0), (1, 0, 1, 110, 0.1, 80, 0.0, 3, 0.0, 0),
+    (1, 0, 0, 8, 0.3, 70, 0.0, 0, 0.0, 0), (1, 0, 1, 2, 0.0, 45, 0.0, 50, 0.0, 0), (1, 0, 0, 30, 0.5, 1, 0.0, 9, 1.0, 0), (1, 0, 1, 9, 0.0, 9, 0.0, 9, 0.0, 0),
+    (0, 0, 1, 9, 0.0, 2, 1.0, 80, 0.0, 1), (0, 0, 1, 80, 0.0, 9, 0.0, 70, 0.1, 1), (0, 0, 1, 70, 0.1, 80, 0.0, 2, 0.0, 1), (0, 0, 1, 2, 0.0, 70, 0.1, 40, 0.0, 1),
+    (0, 0, 1, 1, 0.0, 40, 0.0, 8, 0.0, 1), (0, 0, 1, 40, 0.4, 1, 0.0, 8, 0.0, 1), (0, 0, 1, 6, 1.0, 40, 0.0, 30, 0.0, 1), (0, 0, 1, 300, 0.0, 6, 1.0, 8, 0.5, 1),
+    (0, 0, 1, 1, 1.0, 12, 0.0, 30, 0.0, 1), (0, 0, 1, 5, 0.0, 8, 0.0, 0, 0.0, 1), (0, 0, 1, 12, 0.0, 4, 1.0, 5, 1.0, 1), (0, 0, 1, 30, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 0, 1, 3, 0.0, 2, 1.0, 2, 1.0, 1), (0, 0, 1, 4, 0.0, 3, 0.0, 2, 1.0, 1), (0, 0, 1, 2, 0.0, 6, 0.0, 0, 0.0, 1), (0, 0, 1, 1, 0.0, 1, 0.0, 1, 0.0, 1),
+    (0, 0, 1, 3, 0.5, 4, 1.0, 0, 0.0, 1), (0, 0, 1, 20, 0.8, 60, 0.0, 3, 1.0, 1), (0, 0, 1, 2, 1.0, 1, 1.0, 7, 0.0, 1), (0, 0, 1, 6, 0.5, 4, 1.0, 0, 0.0, 1),
+    (0, 0, 0, 90, 0.0, 7, 0.0, 60, 0.0, 1), (0, 0, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 0, 0, 50, 0.0, 60, 0.1, 3, 1.0, 1), (0, 0, 0, 25, 0.0, 6, 0.0, 45, 0.0, 1),
+    (0, 0, 0, 7, 0.0, 1, 1.0, 90, 0.0, 1), (0, 0, 0, 3, 0.0, 60, 0.0, 55, 0.0, 1), (0, 0, 0, 8, 0.0, 50, 0.0, 35, 0.1, 1), (0, 0, 0, 18, 0.2, 40, 0.0, 40, 0.0, 1),
+    (0, 0, 0, 25, 0.0, 30, 0.0, 5, 0.3, 1), (0, 0, 0, 20, 0.0, 22, 0.0, 0, 0.0, 1), (0, 0, 0, 12, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 0, 14, 0.1, 25, 0.0, 2, 1.0, 1),
+    (0, 0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 0, 0, 2, 1.0, 1, 1.0, 7, 0.0, 0), (0, 0, 0, 5, 1.0, 50, 0.0, 4, 1.0, 0), (0, 0, 0, 40, 0.9, 3, 1.0, 6, 1.0, 0),
+    (0, 0, 0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 0, 0, 6, 0.5, 4, 1.0, 0, 0.0, 0), (0, 0, 0, 4, 0.0, 3, 0.0, 2, 1.0, 0), (0, 0, 0, 20, 0.8, 60, 0.0, 3, 1.0, 0),
+    # only a hint: short or link-rich blocks are furniture, long ones among their like are main text
+    (0, 1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 1, 0, 3, 0.0, 2, 1.0, 40, 0.0, 0), (0, 1, 0, 12, 0.0, 3, 1.0, 9, 0.0, 0), (0, 1, 1, 5, 0.0, 50, 0.0, 0, 0.0, 0),
+    (0, 1, 1, 4, 1.0, 60, 0.0, 5, 1.0, 0), (0, 1, 0, 30, 0.6, 40, 0.0, 9, 1.0, 0), (0, 1, 0, 8, 0.3, 70, 0.0, 0, 0.0, 0), (0, 1, 1, 9, 0.0, 9, 0.0, 9, 0.0, 0),
+    (0, 1, 0, 90, 0.0, 7, 0.0, 60, 0.0, 1), (0, 1, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 1, 0, 50, 0.0, 60, 0.1, 3, 1.0, 1), (0, 1, 0, 45, 0.0, 40, 0.0, 40, 0.0, 1),
+    (0, 1, 1, 80, 0.0, 70, 0.0, 60, 0.0, 1), (0, 1, 0, 120, 0.0, 45, 0.0, 0, 0.0, 1),
+    # runs of links inside an article
+    (0, 0, 1, 3, 1.0, 4, 1.0, 3, 1.0, 0), (0, 0, 1, 5, 1.0, 6, 1.0, 4, 1.0, 0), (0, 0, 1, 7, 1.0, 5, 1.0, 8, 1.0, 0), (0, 0, 1, 4, 1.0, 3, 1.0, 6, 1.0, 0),
 ]
 
 
@@ -68,7 +84,7 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
     found: list[list] = []
     parts: list[str] = []
     linked = at = 0
-    open_tags: list[tuple[str, bool, bool]] = []  # name, inside furniture, inside an article
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # name, inside furniture, a hint, an article
     link = False
 
     def close_block() -> None:
@@ -76,8 +92,8 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            found.append([text, float(furniture), float(article), float(words), min(1.0, linked / words)])
+            _, furniture, hint, article = open_tags[-1] if open_tags else ("", False, False, False)
+            found.append([text, float(furniture), float(hint), float(article), float(words), min(1.0, linked / words)])
         parts.clear()
         linked = 0
 
@@ -103,29 +119,36 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
         elif name not in _EMPTY and name in _BLOCKS and not token[4].endswith("/"):
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            open_tags.append((name, furniture or _is_furniture(name, token[4], article), article or name in _ARTICLE))
+            _, furniture, hint, article = open_tags[-1] if open_tags else ("", False, False, False)
+            if name in _ARTICLE and not article:
+                hint = False
+            named, hinted = _furniture(name, token[4], article)
+            open_tags.append((name, furniture or named, hint or hinted, article or name in _ARTICLE))
     parts.append(html[at:])
     close_block()
     edge = [0.0, 0.0]
-    around = [edge, *(b[3:5] for b in found), edge]
+    around = [edge, *(b[4:6] for b in found), edge]
     return [(b[0], [*b[1:], *around[k], *around[k + 2]]) for k, b in enumerate(found)]
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _furniture(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is page furniture, and whether its names hint at it."""
     if name in _FURNITURE or (name == "header" and not in_article):
-        return True
+        return True, False
     if not attributes or name in ("html", "body"):
-        return False
+        return False, False
     if _HIDDEN.search(attributes):
-        return True
-    return name not in _ARTICLE and name != "header" and any(_HINT.search(value) for value in _NAMED.findall(attributes))
+        return True, False
+    if name in _ARTICLE or name == "header":
+        return False, False
+    names = _NAMED.findall(attributes)
+    return any(_NAME.search(value) for value in names), any(_HINT.search(value) for value in names)
 
 
 def train_tree(spark: SparkSession) -> tuple:
     """The decision tree as nested (feature, threshold, left, right) or the label."""
     rows = spark.createDataFrame([([float(x) for x in row[:-1]], float(row[-1])) for row in LABELLED_BLOCKS], "x array<double>, label double").coalesce(1)
-    model = DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=1).fit(rows.select(array_to_vector("x").alias("features"), "label"))
+    model = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=1).fit(rows.select(array_to_vector("x").alias("features"), "label"))
 
     def copied(node) -> tuple | float:
         if node.numDescendants() == 0:
