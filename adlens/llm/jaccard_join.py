@@ -262,6 +262,12 @@ def link_components(docs: DataFrame, reps: DataFrame, entries: DataFrame, text_c
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id."""
+    return row_components(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def row_components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """As ``similar_documents``, with node (the text's set) and chosen: whether id
+    and set are the least of the component.  Texts without words are all chosen."""
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sizes, reps, entries = index_entries(docs, "text", scratch)
@@ -269,25 +275,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         least = sizes.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
         least = least.join(comp, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
         least = scratch.store(least)
-        names = scratch.store(least.groupBy("comp").agg(F.min("least").alias("component_id")))
-        names = scratch.store(least.select("node", "comp").join(names, "comp").select("node", "component_id"))
+        first = F.min(F.struct(F.isnull("least").alias("unnamed"), "least", "node")).alias("first")
+        names = scratch.store(least.groupBy("comp").agg(first).select("comp", F.col("first.least").alias("component_id"), F.col("first.node").alias("first")))
+        names = scratch.store(least.select("node", "comp").join(names, "comp").select("node", "component_id", "first"))
         named = sizes.join(names, "node", "left")
         own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        return checkpointed(named.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id")))
+        chosen = F.expr("n = 0 or (doc_id <=> component_id and node = first)").alias("chosen")
+        return checkpointed(named.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"), "node", chosen))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` (``doc_id``, ``text``) per component: its least id.
 
-    Texts that share an id are judged as one document, but for equal ones, of
-    which one stays.
+    Different texts that share an id are judged one by one; only for them are
+    the sets of the texts computed again, to tell their rows apart.
     """
-    found = similar_documents(docs)
-    drop = checkpointed(found.filter("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct())
+    found = row_components(docs, "doc_id", "text")
+    drop = checkpointed(found.filter("not chosen").select(F.col("doc_id").alias("other")).distinct())
     again = checkpointed(found.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again")))
-    kept = docs.join(drop, F.expr("doc_id = other"), "left_anti")
-    once = kept.join(again, F.expr("doc_id <=> again"), "left_anti")
-    return once.union(kept.join(again, F.expr("doc_id <=> again"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    once = docs.join(again, F.expr("doc_id <=> again"), "left_anti").join(drop, F.expr("doc_id = other"), "left_anti")
+
+    def compute(words: Words) -> dict:
+        return {"node": set_ids(*shingle_sets(words), words.count)}
+
+    rows = docs.join(again, F.expr("doc_id <=> again"), "left_semi").select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    rows = map_texts(rows, ["row"], "text", "node long", compute, lower=True)
+    chosen = found.filter("chosen").select(F.col("doc_id").alias("id"), F.col("node").alias("set")).distinct()
+    rows = rows.join(chosen, F.expr("row.doc_id <=> id and node = set"), "left_semi")
+    rows = rows.withColumns({"id": F.col("row.doc_id"), "bare": F.expr("if(node = 0, row.text, null)")})
+    return once.union(rows.dropDuplicates(["id", "node", "bare"]).select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
