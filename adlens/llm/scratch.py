@@ -22,6 +22,7 @@ class Scratch:
         self._spark = spark
         self._path = scratch_path(spark, name)
         self._count = 0
+        self._replaceable = ""
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and read it back.
@@ -36,10 +37,21 @@ class Scratch:
         self._spark.sparkContext._jvm.System.gc()
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, then delete the table that the last call made: for the
+        steps of a loop, each of which needs only the one before."""
+        stored, old = self.store(frame), self._replaceable
+        self._replaceable = f"{self._path}/{self._count - 1}"
+        if old:
+            self._delete(old)
+        return stored
+
+    def _delete(self, name: str) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        jvm = self._spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(self._path)
