@@ -63,7 +63,7 @@ def test_equals_brute_force(spark, monkeypatch, slice_letters):
 def test_words_end_at_other_characters(spark):
     texts = ["Éclairs-ÉCLAIRS,éclairs_Éclairs1Éclairs"] * 2 + [None, "", " ", "x" * 5, "é" * 30_000] + ["ÉclairS"] * 3
     found = {r.word: r.n for r in spelling.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"), min_count=1).collect()}
-    assert found == {"Éclairs": 9, "éclairs": 2, "é" * 30_000: 1}  # only A to Z lose their case
+    assert found == {"Éclairs": 11, "éclairs": 2, "é" * 30_000: 1}  # only A to Z lose their case
 
 
 def test_long_words_and_empty_tables(spark):
