@@ -293,3 +293,21 @@ def campaign_spend(daily: DataFrame) -> DataFrame:
                                                   F.count(F.lit(1)).alias("active_days"))
 
 
+def ad_fatigue_curve(daily: DataFrame) -> DataFrame:
+    """Click-through and enquiry rates per campaign and number of days since the
+    ad's first day in the feed, with click-through relative to the first day.
+
+    An ad's first day comes from its stat dates alone, so a restatement moves no
+    report to another day.  Valid reports with more clicks than impressions are
+    left out of the rates.
+    """
+    metrics = ("Impressions", "Clicks", "Total_Conversion")
+    latest = latest_reports(daily, with_count=False, columns=("xyz_campaign_id", *metrics))
+    first = F.min("stat_date").over(Window.partitionBy("ad_id"))  # a row per day of the ad
+    aged = latest.withColumn("day", F.datediff("stat_date", first)).where(F.coalesce(F.col("Clicks") <= F.col("Impressions"), F.lit(True)))
+    totals = aged.groupBy("xyz_campaign_id", "day").agg(
+        F.count("*").alias("ads"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in metrics))
+    rates = totals.select("*", safe_ratio("Clicks", "Impressions", 100.0).alias("CTR"),
+                          safe_ratio("Total_Conversion", "Impressions", 100.0).alias("TCR"))
+    start = F.max(F.when(F.col("day") == 0, F.col("CTR"))).over(Window.partitionBy("xyz_campaign_id"))
+    return rates.withColumn("ctr_vs_start", safe_ratio("CTR", start))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import canonical_age, canonical_gender, valid_age, valid_gender
-from adlens.operators import budget, daily, enrich, reconcile
+from adlens.operators import audience, budget, daily, enrich, reconcile, settings
 from adlens.sources.tables import read_table
 
 
@@ -157,3 +157,23 @@ def campaign_daily_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
 def audience_funnel_dropoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Step-to-step funnel rates per age band and gender."""
     return enrich.audience_funnel_dropoff(_t(spark, base_dir, "ad_performance"))
+
+
+def ad_fatigue_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click-through and enquiry rates by the number of days an ad has run."""
+    return daily.ad_fatigue_curve(_t(spark, base_dir, "ad_daily"))
+
+
+def daily_budget_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean clicks and spend of ad-days at each daily budget, per campaign."""
+    return settings.daily_budget_response(_t(spark, base_dir, "ad_daily"), _t(spark, base_dir, "ad_budgets"))
+
+
+def budget_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks and spend of the same ads before and after their budget changed."""
+    return settings.budget_change_effect(_t(spark, base_dir, "ad_daily"), _t(spark, base_dir, "ad_budgets"))
+
+
+def audience_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost of enquiries and sales per audience segment, after corrections."""
+    return audience.segment_costs(apply_corrections(spark, base_dir))

@@ -13,14 +13,15 @@ import logging
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import budget, clustering, daily, hypothesis, quality, reconcile, regression
+from adlens.operators import audience, budget, clustering, daily, hypothesis, quality, reconcile, regression, saved_forest
 from adlens.operators.fact import funnel_fact_from_events
-from adlens.session import is_dir, join_path, list_names, path_exists
-from adlens.sources.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LIFETIME_COLUMNS
-from adlens.sources.tables import read_declared, read_table, table_path
+from adlens.plans import models
+from adlens.session import is_dir, join_path, list_names, path_exists, scratch_path
+from adlens.sources.schemas import DAILY_COLUMNS, DAILY_SCHEMA, FOREST_NODES_SCHEMA, LIFETIME_COLUMNS
+from adlens.sources.tables import read_declared, read_table
 from adlens.streaming.merge import overwrite_partitions, read_partitions, table_exists
 
 log = logging.getLogger(__name__)
@@ -192,6 +193,15 @@ def apply_corrections_job(spark: SparkSession, lifetime_root: str, corrections_p
     return report
 
 
+def audience_cost_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the cost table of the audience segments; return how many corrected
+    rows it used and how many it left out, by reason."""
+    counts = Observation("audience rows")
+    corrected = reconcile.apply_corrections(read_table(spark, base_dir, "ad_performance"), read_table(spark, base_dir, "ad_corrections"))
+    audience.segment_costs(corrected, counts).write.mode("overwrite").parquet(join_path(out_dir, "audience_costs"))
+    return spark.createDataFrame(list(counts.get.items()), "reason string, rows long")
+
+
 # Models --------------------------------------------------------------------
 
 def regression_job_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -238,6 +248,29 @@ def budget_search_job_run(spark: SparkSession, base_dir: str, out_dir: str,
     return spark.read.parquet(join_path(out_dir, "budget_search"))
 
 
+def save_clicks_forest(spark: SparkSession, base_dir: str, forests_path: str) -> DataFrame:
+    """Train the clicks forest and append it to the saved forests as their next
+    version; older versions stay as they are.  Returns its held-out score, no
+    row if there was nothing to learn from."""
+    nodes = (spark.read.schema(FOREST_NODES_SCHEMA).parquet(forests_path) if table_exists(spark, forests_path)
+             else spark.createDataFrame([], FOREST_NODES_SCHEMA))
+    version = (saved_forest.newest_version(nodes) or 0) + 1
+    ads = read_table(spark, base_dir, "ad_performance")
+    saved_forest.next_forest(ads, nodes, scratch_path(spark, "clicks-forest")).write.mode("append").parquet(forests_path)
+    saved = spark.read.schema(FOREST_NODES_SCHEMA).parquet(forests_path)
+    return saved_forest.compare_versions(ads, saved.where(F.col("model_version") == version))
+
+
+def saved_budget_search_job(spark: SparkSession, base_dir: str, out_dir: str, model_version: int | None = None) -> DataFrame:
+    """Write the best budget of every valid request by a saved forest, and the
+    rejected requests with their reasons."""
+    checked = budget.validate_requests(read_table(spark, base_dir, "budget_requests"), read_table(spark, base_dir, "campaigns"))
+    checked.where("NOT valid").select("request_id", "reason").write.mode("overwrite").parquet(join_path(out_dir, "rejected_requests"))
+    path = join_path(out_dir, "saved_budget_search")
+    models.budget_search_saved_model(spark, base_dir, model_version).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def clustering_job_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Fit both segmentations; write per-ad labels, the fitted centres with
     their scale factors, and the rows each grouping skipped; return the
@@ -281,7 +314,3 @@ def funnel_fact_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     from adlens.sources.schemas import LIFETIME_SCHEMA
 
     return read_declared(spark, path, LIFETIME_SCHEMA)
-
-
-def stored_table(base_dir: str, name: str) -> str:
-    return table_path(base_dir, name)

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import budget, clustering, regression
+from adlens.operators import budget, clustering, regression, saved_forest
 from adlens.operators.features import hash_split
+from adlens.session import scratch_path
 from adlens.sources.schemas import COUNTS
 from adlens.sources.tables import read_table
 
@@ -95,6 +96,28 @@ def budget_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget.budget_search(_scored_grid(spark, base_dir))
 
 
+def budget_search_saved_model(spark: SparkSession, base_dir: str, model_version: int | None = None) -> DataFrame:
+    """Per request, the budget where one more step gains the most clicks by a
+    saved forest: the newest one, or that of ``model_version``."""
+    nodes = read_table(spark, base_dir, "forest_nodes")
+    version = saved_forest.newest_version(nodes) if model_version is None else model_version
+    curve = saved_forest.saved_response_curve(read_table(spark, base_dir, "budget_requests"),
+                                              read_table(spark, base_dir, "campaigns"), nodes.where(F.col("model_version") == version))
+    return budget.budget_search(curve).select("request_id", F.lit(version).cast("int").alias("model_version"),
+                                              "best_spent", "predicted_clicks", "gain")
+
+
+def saved_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out R² and mean error of every saved version of the clicks forest."""
+    return saved_forest.compare_versions(_ads(spark, base_dir), read_table(spark, base_dir, "forest_nodes"))
+
+
+def clicks_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A newly trained clicks forest as the next saved version."""
+    return saved_forest.next_forest(_ads(spark, base_dir), read_table(spark, base_dir, "forest_nodes"),
+                                    scratch_path(spark, "clicks-forest"))
+
+
 def kmeans_cpc_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two clusters of ads by scaled cost per click and click-through rate."""
     f = clustering.fit_kmeans(_ads(spark, base_dir), clustering.CPC_CTR)

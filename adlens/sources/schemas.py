@@ -5,6 +5,7 @@ keep the platform's column spelling (``Impressions``, ``Spent`` ...).
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -94,6 +95,29 @@ BUDGET_REQUESTS_SCHEMA = _schema(
     ("requested_at", TimestampType()),
 )
 
+# Daily budget and bid of an ad from a day on.
+AD_BUDGETS_SCHEMA = _schema(
+    ("setting_id", LongType()),
+    ("ad_id", LongType()),
+    ("valid_from", DateType()),
+    ("daily_budget", IntegerType()),
+    ("bid", DoubleType()),
+)
+
+# Nodes of the saved forests that predict clicks.
+FOREST_NODES_SCHEMA = _schema(
+    ("node_id", LongType()),
+    ("model_version", IntegerType()),
+    ("tree_id", LongType()),
+    ("depth", IntegerType()),
+    ("feature", StringType()),
+    ("threshold", DoubleType()),
+    ("left_labels", ArrayType(StringType())),
+    ("left_id", LongType()),
+    ("right_id", LongType()),
+    ("prediction", DoubleType()),
+)
+
 # Advertiser campaigns (a small dimension).
 CAMPAIGNS_SCHEMA = _schema(
     ("xyz_campaign_id", IntegerType()),
@@ -117,6 +141,8 @@ TABLE_SCHEMAS = {
     "ad_corrections": CORRECTIONS_SCHEMA,
     "deliveries": DELIVERIES_SCHEMA,
     "budget_requests": BUDGET_REQUESTS_SCHEMA,
+    "ad_budgets": AD_BUDGETS_SCHEMA,
+    "forest_nodes": FOREST_NODES_SCHEMA,
     "campaigns": CAMPAIGNS_SCHEMA,
     "interests": INTERESTS_SCHEMA,
 }

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("ad_performance", "ad_daily", "ad_corrections", "deliveries", "budget_requests", "campaigns",
-          "interests", "events", "customer", "nation")
+          "interests", "events", "customer", "nation", "ad_budgets", "forest_nodes")
 
 
 class Expected:
