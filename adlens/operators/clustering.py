@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.stats import bin_index
+from adlens.operators.distribution import gaussian_kde
 from adlens.operators.features import with_ratios
 from adlens.session import shuffle_partitions
 
@@ -181,3 +183,12 @@ def cluster_histogram(labelled: DataFrame, metric: str, bins: int = HIST_BINS) -
     return counted.select(F.lit(metric).alias("metric"), "cluster", "bin",
                           F.when(flat, lo).otherwise(lo + bd * width).alias("lo"),
                           F.when(flat, hi).otherwise(lo + (bd + 1) * width).alias("hi"), "count")
+
+
+def cluster_density(labelled: dict[str, DataFrame]) -> DataFrame:
+    """Smoothed density of each metric over the rows labelled for it, overall
+    (cluster null) and per cluster."""
+    series = F.array(F.col("cluster"), F.lit(None).cast("int"))
+    long = [rows.select(F.lit(metric).alias("metric"), F.explode(series).alias("cluster"), F.col(metric).alias("value"))
+            for metric, rows in labelled.items()]
+    return gaussian_kde(reduce(DataFrame.unionByName, long), ["metric", "cluster"])

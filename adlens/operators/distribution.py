@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adlens.functions.columns import nan_as_null
 from adlens.functions.stats import bin_index, linear_quantiles, null_safe_join_condition
 from adlens.operators.profile import unpivot_columns
+from adlens.session import stored
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -169,7 +170,7 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
     (one pass) plus non-empty bins x nearby points, never rows x grid
     points; points no bin reaches get density 0.  Series keys may be null
     (an overall series) and are matched null-safely.  Series with n < 2 or
-    s = 0 give no rows.
+    s = 0 give no rows.  ``n`` stands on every row of its series.
     """
     keys = list(series)
     v = F.col(value)
@@ -177,9 +178,10 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
                                     F.min(v).alias("lo"), F.max(v).alias("hi"))
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    # One row per series (ratios x factor levels).  Factor levels come from
-    # the data, so no broadcast is forced: adaptive execution broadcasts the
-    # series statistics once their measured size is under the threshold.
+    # One row per series.  Factor levels come from the data, so no broadcast is
+    # forced: stored, the statistics have a size that Spark can judge by, and
+    # the values need no shuffle by their unevenly filled series.
+    stats = stored(stats, "densities")
     lv, st = long.where(v.isNotNull()).alias("lv"), stats.alias("st")
     joined = lv.join(st, null_safe_join_condition(lv, st, keys)).select(
         *[F.col(f"lv.{k}").alias(k) for k in keys], F.col(f"lv.{value}").alias(value),
@@ -210,5 +212,5 @@ def gaussian_kde(long: DataFrame, series: Sequence[str], value: str = "value",
     cond = null_safe_join_condition(full, sums, keys) & (F.col("fg.point") == F.col("sm.point"))
     out = full.join(sums, cond, "left").select(
         *[F.col(f"fg.{k}").alias(k) for k in keys], F.col("fg.point").alias("point"), "n", "h", "lo", "hi", "_sum")
-    return out.select(*keys, F.col("point").cast("int"), x.alias("x"),
+    return out.select(*keys, F.col("point").cast("int"), "n", x.alias("x"),
                       (F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"))

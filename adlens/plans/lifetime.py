@@ -3,10 +3,13 @@ profiles, ratios, distributions and tests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.functions.columns import RATIOS
-from adlens.operators import distribution, features, hypothesis, profile, quality
+from adlens.operators import distribution, features, hypothesis, profile, quality, surface
 from adlens.sources.schemas import METRICS
 from adlens.sources.tables import read_table
 
@@ -220,21 +223,35 @@ def age_test_battery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Factors whose levels get their own density curves.
 KDE_FACTORS = ("xyz_campaign_id", "gender", "age")
+# Metrics in the order in which they are paired.
+PAIRED_METRICS = ("Spent", "Impressions", "Clicks", "Total_Conversion", "Approved_Conversion")
+
+
+def _ratio_values(rows: DataFrame, series: Column) -> DataFrame:
+    """``rows`` with ratios as (ratio, value) for each entry of ``series``."""
+    values = F.array(*(F.struct(F.lit(x).alias("ratio"), F.col(x).alias("value")) for x in RATIOS))
+    long = rows.select(F.inline(series), *RATIOS).select("*", F.inline(values)).drop(*RATIOS)
+    return long.where("value IS NOT NULL")
 
 
 def kde_by_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed density of each ratio, overall and per campaign, gender and age."""
-    from pyspark.sql import functions as F
-
-    r = features.with_ratios(_ads(spark, base_dir))
     series = [F.struct(F.lit("all").alias("factor"), F.lit(None).cast("string").alias("level"))]
     series += [F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in KDE_FACTORS]
-    values = [F.struct(F.lit(x).alias("ratio"), F.col(x).alias("value")) for x in RATIOS]
-    long = (r.select(F.explode(F.array(*series)).alias("_s"), *RATIOS)
-            .select("_s.*", F.explode(F.array(*values)).alias("_v")))
-    long = long.select("_v.ratio", "factor", "level", "_v.value").where(
-        F.col("value").isNotNull() & ((F.col("factor") == "all") | F.col("level").isNotNull()))
-    return distribution.gaussian_kde(long, ["ratio", "factor", "level"])
+    long = _ratio_values(features.with_ratios(_ads(spark, base_dir)), F.array(*series)).where("factor = 'all' OR level IS NOT NULL")
+    return distribution.gaussian_kde(long, ["ratio", "factor", "level"]).drop("n")
+
+
+def kde_by_factor_null_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density of each ratio over ads without campaign, gender or age."""
+    missing = F.array_compact(F.array(*(F.when(F.col(f).isNull(), F.struct(F.lit(f).alias("factor"))) for f in KDE_FACTORS)))
+    return distribution.gaussian_kde(_ratio_values(features.with_ratios(_ads(spark, base_dir)), missing), ["ratio", "factor"])
+
+
+def pair_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density of every pair of funnel metrics and of ratios."""
+    ads = features.with_ratios(_ads(spark, base_dir))
+    return surface.pair_density(ads, PAIRED_METRICS).unionByName(surface.pair_density(ads, RATIOS))
 
 
 def funnel_fact_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,31 +263,51 @@ def funnel_fact_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eda_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The exploratory profile in one long table.
-
-    Sections: distinct counts per feature, frequencies per factor value,
-    mean of each metric per factor level, and the metric correlation matrix;
-    every row is (section, subject, level, metric, value).
+    """The exploratory profile in one long table, each row (section, subject,
+    level, metric, value).
+
+    ============== ===================== ===================== =====================
+    section        subject               level                 metric
+    ============== ===================== ===================== =====================
+    distinct       factor
+    frequency      factor                its value             rows
+    factor_mean    factor                its value             funnel metric
+    pair_mean      factor+factor         value+value           funnel metric
+    correlation    column                                      column
+    summary        column                                      mean, quartile ...
+    box            funnel metric                               quartile, whisker ...
+    histogram      Spent                 bin                   lo, hi, rows, density
+    density        ratio, factor, value  point                 x, density
+    pair_bins      column+column         bin+bin               rows
+    ============== ===================== ===================== =====================
+
+    A missing value reads ``(none)``; the last four are what the charts show.
     """
-    from pyspark.sql import functions as F
-
     ads = _ads(spark, base_dir)
-    parts = [
-        profile.count_distinct_features(ads).select(
-            F.lit("distinct_values").alias("section"), F.col("feature").alias("subject"),
-            F.lit(None).cast("string").alias("level"), F.lit(None).cast("string").alias("metric"),
-            F.col("distinct_values").cast("double").alias("value")),
-        profile.frequency_table(ads).select(
-            F.lit("frequency").alias("section"), F.col("feature").alias("subject"), F.col("value").alias("level"),
-            F.lit(None).cast("string").alias("metric"), F.col("rows").cast("double").alias("value")),
-        profile.by_factor(ads, "avg").unpivot(["factor", "level"], list(METRICS), "metric", "value").select(
-            F.lit("factor_mean").alias("section"), F.col("factor").alias("subject"), "level", "metric",
-            F.col("value").cast("double")),
-        distribution.correlation_matrix(ads, METRICS).select(
-            F.lit("correlation").alias("section"), F.col("x").alias("subject"), F.lit(None).cast("string").alias("level"),
-            F.col("y").alias("metric"), F.col("r").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rated = features.with_ratios(ads)
+
+    def section(name: str, frame: DataFrame, subject: list[str], level: list[str], metrics: list[str]) -> DataFrame:
+        text = lambda columns: F.concat_ws("+", *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in columns)) if columns else F.lit(None).cast("string")
+        values = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics))
+        return frame.select(F.lit(name).alias("section"), text(subject).alias("subject"), text(level).alias("level"), F.inline(values))
+
+    def correlation(frame: DataFrame) -> DataFrame:
+        return frame.select(F.lit("correlation").alias("section"), F.col("x").alias("subject"), F.lit(None).cast("string").alias("level"),
+                            F.col("y").alias("metric"), F.col("r").alias("value"))
+
+    bins = distribution.pair_bins(ads, METRICS).unionByName(distribution.pair_bins(rated, RATIOS))
+    return reduce(DataFrame.unionByName, [
+        section("distinct", profile.count_distinct_features(ads), ["feature"], [], ["distinct_values"]),
+        section("frequency", profile.frequency_table(ads), ["feature"], ["value"], ["rows"]),
+        section("factor_mean", profile.by_factor(ads, "avg"), ["factor"], ["level"], list(METRICS)),
+        section("pair_mean", profile.by_two_factors_avg(ads), ["factor_1", "factor_2"], ["level_1", "level_2"], list(METRICS)),
+        correlation(distribution.correlation_matrix(ads, METRICS)),
+        correlation(distribution.correlation_matrix(rated, RATIOS)),
+        section("summary", profile.summary_profile(ads), ["column_name"], [], ["n", "mean", "stddev", "min", "p25", "p50", "p75", "max"]),
+        section("box", distribution.box_stats(ads, METRICS), ["metric"], [],
+                ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
+        section("histogram", distribution.histogram(ads, "Spent", 50).withColumn("column", F.lit("Spent")), ["column"], ["bin"],
+                ["lo", "hi", "rows", "density"]),
+        section("density", kde_by_factor(spark, base_dir), ["ratio", "factor", "level"], ["point"], ["x", "density"]),
+        section("pair_bins", bins, ["x", "y"], ["x_bin", "y_bin"], ["rows"]),
+    ])

@@ -66,11 +66,13 @@ def baseline_predictions(ads: DataFrame, label: str) -> DataFrame:
     label in the ad's campaign, else the overall training mean."""
     rows = hash_split(ads, "ad_id", regression.SPLIT_SEED, regression.TRAIN_SHARE)
     train = rows.where((F.col("split") == "train") & F.col(label).isNotNull())
-    per_campaign = train.groupBy("xyz_campaign_id").agg(F.avg(label).alias("_cm"))
+    campaign = F.coalesce(F.col("xyz_campaign_id").cast("string"), F.lit(""))
+    means = train.groupBy(campaign.alias("campaign")).agg(F.avg(label).alias("mean"))
+    # One number per campaign: a map that every row looks its mean up in.
+    known = means.agg(F.map_from_entries(F.collect_list(F.struct("campaign", "mean")))).scalar()
     overall = train.select(F.avg(label)).scalar()
-    test = rows.where(F.col("split") == "test")
-    j = test.join(per_campaign, test["xyz_campaign_id"].eqNullSafe(per_campaign["xyz_campaign_id"]), "left")
-    return j.select(F.col(label).cast("double").alias("label"), F.coalesce("_cm", overall).alias("prediction"))
+    return rows.where("split = 'test'").select(F.col(label).cast("double").alias("label"),
+                                               F.coalesce(F.try_element_at(known, campaign), overall).alias("prediction"))
 
 
 def r2_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,6 +188,13 @@ def cluster_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.cluster_histogram(ctr, "CTR").unionByName(clustering.cluster_histogram(ar, "AR"))
 
 
+def cluster_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed densities of CTR and AR, overall and per fitted cluster."""
+    ads = _ads(spark, base_dir)
+    return clustering.cluster_density({"CTR": clustering.fit_kmeans(ads, clustering.CPC_CTR).labelled,
+                                       "AR": clustering.fit_kmeans(ads, clustering.AR).labelled})
+
+
 def clustering_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both segmentations profiled: size and unscaled feature ranges."""
     ads = _ads(spark, base_dir)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: adaptive execution (runtime
 # coalescing, broadcast conversion by measured size, skew-join splitting) and
@@ -76,12 +75,15 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written below the shared folder and read back.
 
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", "", 1))
+    Spark then knows how large it is, and a join with it broadcasts it if it is
+    small instead of shuffling the other side.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
