@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import canonical_age, canonical_gender, valid_age, valid_gender
-from adlens.operators import audience, budget, daily, enrich, reconcile, settings
+from adlens.operators import audience, billing, budget, daily, day_profiles, enrich, reconcile, settings
+from adlens.session import stored
 from adlens.sources.tables import read_table
 
 
@@ -177,3 +178,13 @@ def budget_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
 def audience_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost of enquiries and sales per audience segment, after corrections."""
     return audience.segment_costs(apply_corrections(spark, base_dir))
+
+
+def monthly_billing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills per campaign and month; late restatements correct later bills."""
+    return billing.monthly_bills(_t(spark, base_dir, "ad_daily"))
+
+
+def campaign_range_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reach and spend quantiles over the last weeks, from stored day summaries."""
+    return day_profiles.range_profile(stored(day_profiles.day_summaries(_t(spark, base_dir, "ad_daily")), "day-summaries"))

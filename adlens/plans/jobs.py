@@ -9,6 +9,7 @@ a new numbered version next to the old ones; nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -16,9 +17,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import audience, budget, clustering, daily, hypothesis, quality, reconcile, regression, saved_forest
+from adlens.operators import audience, billing, budget, clustering, daily, day_profiles, hypothesis, quality, reconcile, regression, saved_forest
 from adlens.operators.fact import funnel_fact_from_events
-from adlens.plans import models
+from adlens.plans import feed, models
 from adlens.session import is_dir, join_path, list_names, path_exists, scratch_path
 from adlens.sources.schemas import DAILY_COLUMNS, DAILY_SCHEMA, FOREST_NODES_SCHEMA, LIFETIME_COLUMNS
 from adlens.sources.tables import read_declared, read_table
@@ -177,6 +178,36 @@ def delivery_reconciliation_job(spark: SparkSession, base_dir: str, out_dir: str
     return alerts
 
 
+def day_summaries_job(spark: SparkSession, new_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Renew the stored day summaries of the days that ``new_rows`` report on,
+    and return all of them."""
+    snapshot = update_latest_snapshot(spark, new_rows, out_dir)
+    path = join_path(out_dir, "day_summaries")
+    touched = new_rows.select("stat_date").distinct()
+    overwrite_partitions(day_profiles.day_summaries(snapshot.join(touched, "stat_date", "left_semi")), path, "stat_date")
+    return spark.read.parquet(path)
+
+
+def billing_job(spark: SparkSession, base_dir: str, out_dir: str, now: dt.datetime) -> DataFrame:
+    """Write the bills of the months that are still open at ``now`` (UTC) and of
+    those never billed; bills of closed months stay as they were written."""
+    path = join_path(out_dir, "bills")
+    bills = feed.monthly_billing_job(spark, base_dir)
+    if table_exists(spark, path):
+        kept = spark.read.parquet(path).select("month").distinct().where(F.col("month") < billing.oldest_open_month(now))
+        bills = bills.join(kept, "month", "left_anti")
+    overwrite_partitions(bills, path, "month")
+    return spark.read.parquet(path)
+
+
+def budget_split_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the split of every campaign's money; return the requests that were
+    rejected, with reasons."""
+    models.budget_split_job(spark, base_dir).write.mode("overwrite").parquet(join_path(out_dir, "budget_split"))
+    checked = budget.validate_requests(read_table(spark, base_dir, "budget_requests"), read_table(spark, base_dir, "campaigns"))
+    return checked.where("NOT valid").select("request_id", "reason")
+
+
 # Corrections ---------------------------------------------------------------
 
 def apply_corrections_job(spark: SparkSession, lifetime_root: str, corrections_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import budget, clustering, regression, saved_forest
+from adlens.operators import budget, budget_split, clustering, regression, saved_forest
 from adlens.operators.features import hash_split
 from adlens.session import scratch_path
 from adlens.sources.schemas import COUNTS
@@ -98,15 +98,26 @@ def budget_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget.budget_search(_scored_grid(spark, base_dir))
 
 
+def _saved_curve(spark: SparkSession, base_dir: str, version: int | None) -> DataFrame:
+    nodes = read_table(spark, base_dir, "forest_nodes").where(F.col("model_version") == version)
+    return saved_forest.saved_response_curve(read_table(spark, base_dir, "budget_requests"), read_table(spark, base_dir, "campaigns"), nodes)
+
+
 def budget_search_saved_model(spark: SparkSession, base_dir: str, model_version: int | None = None) -> DataFrame:
     """Per request, the budget where one more step gains the most clicks by a
     saved forest: the newest one, or that of ``model_version``."""
-    nodes = read_table(spark, base_dir, "forest_nodes")
-    version = saved_forest.newest_version(nodes) if model_version is None else model_version
-    curve = saved_forest.saved_response_curve(read_table(spark, base_dir, "budget_requests"),
-                                              read_table(spark, base_dir, "campaigns"), nodes.where(F.col("model_version") == version))
-    return budget.budget_search(curve).select("request_id", F.lit(version).cast("int").alias("model_version"),
-                                              "best_spent", "predicted_clicks", "gain")
+    version = saved_forest.newest_version(read_table(spark, base_dir, "forest_nodes")) if model_version is None else model_version
+    return budget.budget_search(_saved_curve(spark, base_dir, version)).select(
+        "request_id", F.lit(version).cast("int").alias("model_version"), "best_spent", "predicted_clicks", "gain")
+
+
+def budget_split_job(spark: SparkSession, base_dir: str, share: float = budget_split.SHARE) -> DataFrame:
+    """A campaign's money split over its requested segments for most clicks, by
+    the newest saved forest."""
+    version = saved_forest.newest_version(read_table(spark, base_dir, "forest_nodes"))
+    options = _saved_curve(spark, base_dir, version).withColumnRenamed("spent", "budget")
+    requests = read_table(spark, base_dir, "budget_requests").select("request_id", *budget_split.SEGMENT)
+    return budget_split.split_budgets(options.join(requests, "request_id"), read_table(spark, base_dir, "campaigns"), share)
 
 
 def saved_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
