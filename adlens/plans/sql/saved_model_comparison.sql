@@ -5,7 +5,7 @@ WITH RECURSIVE ads AS (
               WHEN lower(regexp_replace(gender, '^\s+|\s+$', '', 'g')) IN ('f', 'female') THEN 'F' END AS gender,
          interest, Spent, Clicks
   FROM ad_performance
-  WHERE ('0x' || substr(md5(ad_id::VARCHAR || ':0'), 1, 8))::BIGINT % 100 >= 80 AND Clicks <= Impressions AND NOT isnan(Spent)),
+  WHERE ('0x' || substr(md5(ad_id::VARCHAR || ':0'), 1, 8))::BIGINT % 100 >= 80 AND Clicks <= Impressions AND Spent::VARCHAR <> 'nan'),
 used AS (SELECT * FROM ads WHERE xyz_campaign_id IS NOT NULL AND interest IS NOT NULL AND gender IS NOT NULL
          AND age IN ('30-34', '35-39', '40-44', '45-49')),
 walk AS (

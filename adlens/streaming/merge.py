@@ -44,10 +44,10 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               available_now: bool = True, processing_time: str | None = None):
+               available_now: bool = True, processing_time: str | None = None, output_mode: str = "append"):
     """Start a foreachBatch query; with ``available_now`` it processes what
     is present and stops, otherwise it runs on a processing-time trigger."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

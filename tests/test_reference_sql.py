@@ -12,7 +12,7 @@ from tests.frames import compare, duck_frame
 from tests.registry import plan
 
 # Streaming queries are covered with split feeds in test_streaming.
-SLOW = {"corrections_stream_merge", "stream_campaign_day_totals", "stream_on_time_totals"}
+SLOW = {"corrections_stream_merge", "stream_campaign_day_totals", "stream_on_time_totals", "stream_overspend_alerts", "stream_rule_report"}
 
 
 @pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in SLOW])

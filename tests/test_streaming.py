@@ -8,9 +8,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from adlens.operators import daily, reconcile
+from adlens.functions.columns import nan_as_null
+from adlens.operators import daily, quality, reconcile
 from adlens.sources.schemas import CORRECTIONS_SCHEMA, LIFETIME_COLUMNS, LIFETIME_SCHEMA
 from adlens.sources.tables import read_table
+from adlens.streaming import rule_report
+from adlens.streaming.alerts import stream_alerts, verdicts
 from adlens.streaming.corrections import CorrectionMerger, merge_corrections_stream
 from adlens.streaming.daily_totals import LATE_LIMIT_DAYS, stream_totals
 from tests.frames import compare, compare_frames, duck_frame
@@ -98,3 +101,46 @@ def test_on_time_stream_matches_reference(spark, sf_small):
     closed = spark.read.parquet(os.path.join(work, "closed"))
     assert closed.count() > 0
     assert closed.where(F.date_add("stat_date", LATE_LIMIT_DAYS) >= F.col("closed_at")).count() == 0
+
+
+def _arrive(parts: str, folder: str, names: list[str]) -> None:
+    for name in names:
+        os.rename(os.path.join(parts, name), os.path.join(folder, name))
+
+
+def test_alerts_are_withdrawn_in_any_order(spark, odd_dir):
+    feed, held = read_table(spark, odd_dir, "ad_daily"), read_table(spark, odd_dir, "ad_budgets")
+    latest = daily.latest_reports(feed, with_count=False).withColumn("Spent", nan_as_null("Spent"))
+    want = verdicts(latest, held).where("overspend IS NOT NULL").cache()
+    parts, source, work = (tempfile.mkdtemp(prefix="alerts-") for _ in range(3))
+    _split(feed, parts, 4, "reported_at")
+    names = sorted(os.listdir(parts))
+    _arrive(parts, source, names[:2])
+    early = stream_alerts(spark, source, held, work, max_files_per_trigger=1).toPandas()
+    _arrive(parts, source, names[2:])
+    found = stream_alerts(spark, source, held, work, max_files_per_trigger=1)
+    assert _rows(found) == _rows(want)
+    keys = lambda alerts: {(r.ad_id, r.stat_date) for r in alerts}
+    assert keys(early.itertuples()) - keys(want.collect())  # a newer report brought these within their budget
+    assert _rows(stream_alerts(spark, source, held, work)) == _rows(want)
+
+
+def test_rule_report_is_right_after_every_batch(spark, odd_dir):
+    ads, feed = read_table(spark, odd_dir, "ad_performance"), read_table(spark, odd_dir, "ad_corrections")
+    parts, source, work = (tempfile.mkdtemp(prefix="rules-") for _ in range(3))
+    _split(feed, parts, 3, "change_id")
+    read = []
+
+    def counted_afresh():
+        rows = reconcile.apply_corrections(ads, spark.read.schema(CORRECTIONS_SCHEMA).parquet(*read))
+        report = quality.sanity_report(rows).where(F.col("check").isin(list(rule_report.rules())))
+        return _rows(report.withColumn("checked_rows", F.lit(rows.count())))
+
+    for name in sorted(os.listdir(parts)):
+        _arrive(parts, source, [name])
+        read.append(os.path.join(source, name))
+        found = rule_report.stream_rule_report(spark, ads, source, work)
+        assert _rows(found) == counted_afresh()
+    assert _rows(rule_report.stream_rule_report(spark, ads, source, work)) == _rows(found)
+    newest = max(os.listdir(os.path.join(work, "reports")), key=lambda n: int(n.split("=")[1]))
+    assert _rows(spark.read.parquet(os.path.join(work, "reports", newest))) == _rows(found)
