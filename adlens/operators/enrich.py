@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adlens.functions.columns import canonical_age, canonical_gender, nan_as_null, safe_ratio, trim_space
 from adlens.operators.daily import campaign_spend
@@ -51,34 +52,31 @@ def spend_vs_budget_cap(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 # Pace band: cumulative spend within this share of the even budget line is on pace.
 PACE_TOLERANCE = 0.1
+FLIGHT_DAYS = 365  # days from a campaign's start that its budget cap is meant for
 
 
-def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: float = PACE_TOLERANCE) -> DataFrame:
+def campaign_daily_pacing(daily: DataFrame, campaigns: DataFrame, tolerance: float = PACE_TOLERANCE, flight_days: int = FLIGHT_DAYS) -> DataFrame:
     """Cumulative spend of each campaign by day against an even share of its cap.
 
-    Per campaign, the flight runs from its first to its last stat date in the
-    feed; the even line on day d is cap * (days elapsed, inclusive) / (flight
-    days).  pace = cumulative spend / even line; 'over' above 1 + tolerance,
-    'under' below 1 - tolerance, else 'on_pace'; null without a positive cap.
-    The running sum is a window over one campaign's days, so a partition holds
-    at most one row per calendar day.
+    A campaign's cap is meant for the ``flight_days`` from its start date.  The
+    even line on a day is the share of the cap for the flight's days so far, from
+    the feed's first day on, as earlier spend isn't known.  Days that are added to
+    the feed therefore leave the pace of earlier ones as it was.  pace =
+    cumulative spend / even line; 'over' above 1 + tolerance, 'under' below
+    1 - tolerance, else 'on_pace'; null without a positive cap, and before the
+    start date.  The running sum is a window over one campaign's days, so a
+    partition holds at most one row per calendar day.
     """
-    from pyspark.sql.window import Window
-
     latest = daily_latest(daily, ("xyz_campaign_id", "Spent"))
     per_day = latest.groupBy("xyz_campaign_id", "stat_date").agg(
         F.coalesce(F.sum(nan_as_null("Spent")), F.lit(0.0)).alias("spent"))
-    dim = campaigns.select("xyz_campaign_id", "budget_cap")
-    j = per_day.join(dim, "xyz_campaign_id")
-    by_day = Window.partitionBy("xyz_campaign_id").orderBy("stat_date")
-    whole = Window.partitionBy("xyz_campaign_id")
-    first = F.min("stat_date").over(whole)
-    last = F.max("stat_date").over(whole)
-    flight = (F.datediff(last, first) + 1).cast("double")
-    elapsed = (F.datediff(F.col("stat_date"), first) + 1).cast("double")
-    out = j.select("xyz_campaign_id", "stat_date", "spent", "budget_cap",
-                   F.sum("spent").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_spent"),
-                   (F.col("budget_cap") * elapsed / flight).alias("even_spend"))
+    j = per_day.join(campaigns.select("xyz_campaign_id", "start_date", "budget_cap"), "xyz_campaign_id")
+    first = F.greatest("start_date", daily.agg(F.min("stat_date")).scalar())
+    last = F.least("stat_date", F.date_add("start_date", flight_days - 1))
+    elapsed = F.greatest(F.datediff(last, first) + 1, F.lit(0))
+    so_far = Window.partitionBy("xyz_campaign_id").orderBy("stat_date").rowsBetween(Window.unboundedPreceding, 0)
+    out = j.select("xyz_campaign_id", "stat_date", "spent", "budget_cap", F.sum("spent").over(so_far).alias("cumulative_spent"),
+                   (F.col("budget_cap") * elapsed / flight_days).alias("even_spend"))
     pace = F.when(F.col("budget_cap") > 0, F.try_divide(F.col("cumulative_spent"), F.col("even_spend")))
     status = (F.when(pace.isNull(), F.lit(None).cast("string"))
               .when(pace > 1 + tolerance, F.lit("over"))

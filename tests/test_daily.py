@@ -100,3 +100,14 @@ def test_apply_corrections_laws(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, out.collect()))
     rep = reconcile.correction_report(ads, changes).first()
     assert rep["ignored_changes"] == 1 and rep["unknown_ad_upserts"] == 1
+
+
+def test_new_days_leave_earlier_paces_as_they_were(spark, odd_dir):
+    from adlens.operators.enrich import campaign_daily_pacing
+    from adlens.sources.tables import read_table
+
+    feed, campaigns = read_table(spark, odd_dir, "ad_daily"), read_table(spark, odd_dir, "campaigns")
+    paces = lambda rows: {(r.xyz_campaign_id, r.stat_date): (r.pace, r.status) for r in campaign_daily_pacing(rows, campaigns).collect()}
+    early, whole = paces(feed.where("stat_date < '2026-04-01'")), paces(feed)
+    assert early and all(whole[key][1] == status for key, (_, status) in early.items())
+    assert {status for _, status in whole.values()} >= {"over", "under", None}
