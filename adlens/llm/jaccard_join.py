@@ -9,8 +9,10 @@ group of similar documents.  It uses relations between sets instead:
   first shingles, so only those are indexed, and the position of a shared one
   bounds the overlap: entries of a list beyond that position are skipped.
 * A set similar to one whose answers are known inherits them: each list first
-  compares its members with one pivot, members linked to it join its component,
-  and only members of different components are compared further.
+  compares its members with one pivot, the set that shares most of its shingles
+  with others, as an original does with its copies.  Members linked to it join
+  its component, the pivot leaves the list, and only members of different
+  components are compared further.
 * Each set has a parity sketch, about a bit for each shingle.  Two sketches
   never differ in more bits than their sets do in shingles, so most pairs are
   ruled out before any set is fetched.
@@ -18,9 +20,8 @@ group of similar documents.  It uses relations between sets instead:
 Words are lower-cased (A to Z).  A document of fewer than five words is one
 shingle; null texts and texts without words have no shingle and no link.
 Rows with the same id are separate texts, each with its own result row; a
-component is named by its smallest id.  Sets are told apart by 64-bit hashes;
-their overlap is counted on 32 bits of each shingle's hash, which is off by one
-for about one pair of usual texts in ten thousand.
+component is named by its smallest id.  Sets and shingles are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -139,10 +140,10 @@ def sets_of(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
 
     def compute(words: Words) -> dict:
         row, value = shingle_sets(words)
-        return {"node": set_ids(row, value, words.count), "shingles": lists(row, (value >> np.uint64(32)).astype(np.int32), words.count)}
+        return {"node": set_ids(row, value, words.count), "shingles": lists(row, value, words.count)}
 
     slots = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("slot"), text_col)
-    added = "node long, shingles array<int>"
+    added = "node long, shingles array<long>"
     sets = map_texts(slots, ["slot"], text_col, added, compute, lower=True, wanted=lambda slot: table.value[slot.to_numpy()])
     return sets.join(wanted, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
 
@@ -153,18 +154,19 @@ def _folded(sketch: Column, words: Column) -> Column:
     return F.when(F.size(sketch) > words, half).otherwise(sketch)
 
 
-def alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b) whose sketches allow a link; loses no linked pair.
-
-    The sizes of a pair differ by a quarter at most, their widths by one step.
-    """
-    a = reps.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("ka"))
-    b = reps.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("kb"))
-    words = F.least(F.size("ka"), F.size("kb"))
-    unequal = F.zip_with(_folded(F.col("ka"), words), _folded(F.col("kb"), words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+def _sketches_allow(a: str, b: str) -> Column:
+    """Whether sizes and sketches of ``a`` and ``b`` allow a link; true for every
+    linked pair.  Linked sizes differ by a quarter at most, widths by one step."""
+    words = F.least(F.size(f"{a}.sketch"), F.size(f"{b}.sketch"))
+    unequal = F.zip_with(_folded(F.col(f"{a}.sketch"), words), _folded(F.col(f"{b}.sketch"), words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(unequal, F.lit(0), lambda total, bits: total + bits)
-    allowed = (100 - LINK_PERCENT) * (F.col("na") + F.col("nb"))
-    return pairs.join(a, "a").join(b, "b").filter((100 + LINK_PERCENT) * differ <= allowed).select("a", "b")
+    return (100 + LINK_PERCENT) * differ <= (100 - LINK_PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) whose sketches allow a link."""
+    both = pairs.join(reps.alias("x"), F.expr("a = x.node")).join(reps.alias("y"), F.expr("b = y.node"))
+    return both.filter(_sketches_allow("x", "y")).select("a", "b")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -231,23 +233,26 @@ def index_entries(docs: DataFrame, text_col: str, scratch: Scratch) -> tuple[Dat
         entries = entries.select("node", "n", "pos", F.col("t.prefix").alias("token"), F.col("t.parts").alias("parts"))
         length = F.count("*").over(Window.partitionBy("token", F.pmod("node", "parts")))
         entries = entries.withColumn("length", length).filter("length > 1 or parts > 1")
-        return sizes, reps, scratch.store(entries.select("token", "node", "n", "pos", F.col("node").alias("comp")))
+        shared = F.count("*").over(Window.partitionBy("node"))
+        return sizes, reps, scratch.store(entries.select("token", "node", "n", "pos", F.col("node").alias("comp"), shared.alias("shared")))
 
 
 def link_components(docs: DataFrame, reps: DataFrame, entries: DataFrame, text_col: str, scratch: Scratch) -> DataFrame:
     """(node, comp) of all sets that are linked with another."""
     links = None
     for turn in range(PIVOT_ROUNDS + 1):
+        rank = F.struct((-F.col("shared")).alias("rank"), F.xxhash64("node").alias("tie"), "node", "n", "pos", "comp")
+        pivots = scratch.store(entries.groupBy("token").agg(F.min(rank).alias("p")).select("token", "p.*"))
+        pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
         if turn < PIVOT_ROUNDS:
-            rank = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "n", "pos", "comp")
-            pivots = scratch.store(entries.groupBy("token").agg(F.min(rank).alias("p")).select("token", "p.*"))
-            other = entries.alias("x").join(pivots.alias("y"), "token")
-            pairs = other.filter((F.col("x.comp") != F.col("y.comp")) & _could_link("x", "y"))
-        else:
-            other = F.col("x.token") == F.col("y.token")
-            pairs = entries.alias("x").join(entries.alias("y"), other & (F.col("x.comp") < F.col("y.comp")) & _could_link("x", "y"))
-        pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        pairs = scratch.store(alike(scratch.store(pairs), reps))
+            apart = entries.alias("x").join(pivots.alias("y"), "token").filter(F.expr("x.comp != y.comp") & _could_link("x", "y"))
+            pairs = scratch.store(alike(scratch.store(apart.select(*pair).distinct()), reps))
+        else:  # members outside the pivot's component meet all others but those of their own
+            known = scratch.store(entries.join(reps.select("node", "sketch"), "node"))
+            apart = known.join(pivots.select("token", F.col("comp").alias("main")), "token").filter("comp != main")
+            differ = F.expr("x.token = y.token AND x.comp != y.comp AND (y.comp = x.main OR x.comp < y.comp)")
+            pairs = apart.alias("x").join(known.alias("y"), differ & _could_link("x", "y") & _sketches_allow("x", "y"))
+            pairs = scratch.store(pairs.select(*pair).distinct())
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = scratch.store(reps.select("node", "rep").join(wanted, "node", "left_semi"))
         with Scratch(docs.sparkSession, "jaccard-sets") as own:
@@ -255,8 +260,9 @@ def link_components(docs: DataFrame, reps: DataFrame, entries: DataFrame, text_c
         links = found if links is None else links.union(found)
         if turn < PIVOT_ROUNDS:
             comp = components(links)
-            entries = entries.drop("comp").join(comp, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
-            entries = _open_lists(scratch.store(entries), scratch)
+            met = pivots.select("token", F.col("node").alias("pivot"))  # compared with its whole list
+            entries = entries.join(met, "token").filter("node != pivot").drop("pivot", "comp").join(comp, "node", "left")
+            entries = _open_lists(scratch.store(entries.withColumn("comp", F.coalesce("comp", "node"))), scratch)
     return components(links)
 
 
