@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*+>",
     re.S | re.I,
 )
@@ -38,7 +38,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _FURNITURE = frozenset("nav footer aside form button menu dialog fieldset label".split())
 _ARTICLE = frozenset(("article", "main"))
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _HINT = re.compile(
     r"(?:^|[\W_])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|notification|alert|banner|side-?bar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|masthead|site-header|page-header|header|contentinfo|complementary|search|comments?|comment-\w+|replies|respond|disqus|"
@@ -49,9 +49,12 @@ _HINT = re.compile(
 # Names that as a whole say what an element holds.
 _NAME = re.compile(
     r"(?:^|[\s\"'])(?:ads?|advert\w*|sponsored|cookies?(?:-\w+)?|consent|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|complementary|"
-    r"comments?|comment-\w+|replies|respond|disqus|share|sharing|social|related(?:-\w+)?|recommended(?:-\w+)?|newsletter|popup|modal|pagination)(?:$|[\s\"'])",
+    r"comments?|comment-\w+|replies|respond|disqus|share|sharing|social|newsletter|popup|modal|pagination)(?:$|[\s\"'])",
     re.I,
 )
+# Names that inside an article hint at furniture, but also at parts of its text.
+_RELATED = re.compile(r"(?:^|[\s\"'])(?:related|recommended)(?:-\w+)?(?:$|[\s\"'])", re.I)
+_NOTICE = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 
 FEATURES = ["furniture", "hint", "article", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 # Blocks of usual pages: the features in order, then 1 for main text.
@@ -74,8 +77,11 @@ LABELLED_BLOCKS = [
     (0, 1, 1, 4, 1.0, 60, 0.0, 5, 1.0, 0), (0, 1, 0, 30, 0.6, 40, 0.0, 9, 1.0, 0), (0, 1, 0, 8, 0.3, 70, 0.0, 0, 0.0, 0), (0, 1, 1, 9, 0.0, 9, 0.0, 9, 0.0, 0),
     (0, 1, 0, 90, 0.0, 7, 0.0, 60, 0.0, 1), (0, 1, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 1, 0, 50, 0.0, 60, 0.1, 3, 1.0, 1), (0, 1, 0, 45, 0.0, 40, 0.0, 40, 0.0, 1),
     (0, 1, 1, 80, 0.0, 70, 0.0, 60, 0.0, 1), (0, 1, 0, 120, 0.0, 45, 0.0, 0, 0.0, 1),
-    # runs of links inside an article
-    (0, 0, 1, 3, 1.0, 4, 1.0, 3, 1.0, 0), (0, 0, 1, 5, 1.0, 6, 1.0, 4, 1.0, 0), (0, 0, 1, 7, 1.0, 5, 1.0, 8, 1.0, 0), (0, 0, 1, 4, 1.0, 3, 1.0, 6, 1.0, 0),
+    # a list of links is part of its article
+    (0, 0, 1, 3, 1.0, 4, 1.0, 3, 1.0, 1), (0, 0, 1, 5, 1.0, 6, 1.0, 4, 1.0, 1), (0, 0, 1, 7, 1.0, 5, 1.0, 8, 1.0, 1), (0, 0, 1, 4, 1.0, 3, 1.0, 6, 1.0, 1),
+    # titles and last lines of pages without an article
+    (0, 0, 0, 4, 0.0, 0, 0.0, 60, 0.0, 1), (0, 0, 0, 2, 0.0, 0, 0.0, 40, 0.0, 1), (0, 0, 0, 6, 0.0, 3, 1.0, 30, 0.0, 1), (0, 1, 0, 2, 0.0, 50, 0.0, 0, 0.0, 0),
+    (0, 1, 0, 6, 0.0, 70, 0.0, 0, 0.0, 0), (0, 1, 1, 3, 1.0, 3, 1.0, 3, 1.0, 0), (0, 1, 1, 2, 1.0, 2, 1.0, 0, 0.0, 0),
 ]
 
 
@@ -93,6 +99,8 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
         if text:
             words = text.count(" ") + 1
             _, furniture, hint, article = open_tags[-1] if open_tags else ("", False, False, False)
+            again = linked >= words and bool(found) and found[-1][0] == text  # one link text over and over
+            hint = hint or again or (not article and _NOTICE.match(text) is not None)
             found.append([text, float(furniture), float(hint), float(article), float(words), min(1.0, linked / words)])
         parts.clear()
         linked = 0
@@ -107,10 +115,11 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
             continue
         if name in _BLOCKS:
             close_block()
+            link = False
         elif name == "br":
             parts.append(" ")
         if name == "a":
-            link = not token[2]
+            link = not token[2] and "href" in _attributes(token[4])
         if token[2]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
@@ -131,18 +140,28 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
     return [(b[0], [*b[1:], *around[k], *around[k + 2]]) for k, b in enumerate(found)]
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _hidden(text: str) -> bool:
+    found = _attributes(text)
+    return "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) is not None
+
+
 def _furniture(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element is page furniture, and whether its names hint at it."""
     if name in _FURNITURE or (name == "header" and not in_article):
         return True, False
     if not attributes or name in ("html", "body"):
         return False, False
-    if _HIDDEN.search(attributes):
+    if _hidden(attributes):
         return True, False
     if name in _ARTICLE or name == "header":
         return False, False
     names = _NAMED.findall(attributes)
-    return any(_NAME.search(value) for value in names), any(_HINT.search(value) for value in names)
+    hint = _RELATED if in_article else _HINT
+    return any(_NAME.search(value) for value in names), any(hint.search(value) for value in names)
 
 
 def train_tree(spark: SparkSession) -> tuple:
