@@ -1,10 +1,11 @@
-"""Texts to vocabulary ids and back, by weighted finite-state transducers.
+"""Texts to vocabulary ids and back, by a weighted finite-state transducer.
 
-Three transducers are compiled from a SentencePiece model file: the normaliser
-(a space in front, spaces become the space mark), the pieces, and the spelling
-of other characters byte by byte.  Composed with an input they form a lattice
-of its segmentations; the cheapest path through it in the tropical semiring
-(costs add up along a path, the least path wins) gives the ids.
+The pieces of a SentencePiece model file and the spelling of other characters byte
+by byte are compiled into one automaton.  Run over a word in normal form (a space
+mark for every space, one in front of the text), it finds every piece at every
+place: the arcs of a lattice of segmentations.  The cheapest path through it in
+the tropical semiring (costs add up along a path, the least path wins) gives the
+ids.
 
 * Files with log probabilities: a piece costs its negative score.
 * Files with merge ranks: pieces are free, and two pieces may follow each other
@@ -21,8 +22,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,106 +33,114 @@ from pyspark.sql import functions as F
 
 from adlens.llm.pieces import SPACE, Vocabulary, default_model, read_vocabulary
 
-CACHED_WORDS = 500_000
+CACHED = 1 << 17  # words, and pairs of pieces, whose answers a process remembers
+UNKNOWN_COST = 10.0  # of a character without a piece, above that of the rarest piece
 INFINITE = float("inf")
 _SEGMENTS = re.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 
 
 class PieceTransducer:
-    """The composed transducer of one vocabulary."""
+    """The compiled transducer of one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._v = vocabulary
         self._costs = {p: -s for p, s in vocabulary.scores.items()}
-        self._pairs = {a + b for p in vocabulary.ids for a, b in zip(p, p[1:])}
-        self._starts = {p[:k] for p in vocabulary.ids for k in range(1, len(p))}
         self._borders: dict[str, tuple] = {}
-        self._apart: dict[tuple[str, str], bool] = {}
-        self._parts: dict[str, tuple[int, ...]] = {}
+        self._apart: dict[int, bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._former: dict[str, tuple[int, ...]] = {}
+        letters = {c for p in self._costs for c in p}
+        self._strange = re.compile(f"([^{re.escape(''.join(sorted(letters)))}]+)")  # characters in no piece
+        self._arcs = [*self._costs, *sorted(letters.difference(self._costs))]
+        self._ids = [(vocabulary.ids[p],) if p in vocabulary.ids else self._spelled(p) for p in self._arcs]
+        self._lengths = [len(p) for p in self._arcs]
+        spelled = max(self._costs.values(), default=0.0) + UNKNOWN_COST
+        self._arc_costs = [self._costs.get(p, spelled) for p in self._arcs]
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, piece in enumerate(self._arcs):
+            self._automaton.add_word(piece, number)
+        self._automaton.make_automaton()
+        self._path = self._free_path if vocabulary.merges else self._cheapest_path
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
         if not text:
             return []
         words, found = self._words, _SEGMENTS.findall(" " + text)
-        if len(words) > CACHED_WORDS:
-            words.clear()
-            self._parts.clear()
+        if len(words) > CACHED:  # usual words come back from the former ones
+            self._former, self._words = words, {}
+            words = self._words
         for word in set(found).difference(words):
-            words[word] = self._spelled(word) if word == SPACE else self._composed(word.replace(" ", SPACE))
+            words[word] = self._former.get(word) or self._composed(word)
         return list(chain.from_iterable(map(words.__getitem__, found)))
 
     def _composed(self, word: str) -> tuple[int, ...]:
-        """Ids along the cheapest path through the lattice of ``word``.
-
-        Where no piece holds two neighbouring characters, the lattice falls
-        into parts; a part is composed once for all words that share it.
-        """
-        cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self._pairs]
+        """Ids along the cheapest path through the lattice of ``word``."""
+        if word == SPACE:
+            return self._spelled(word)
         ids: list[int] = []
-        for start, end in zip([0, *cuts], [*cuts, len(word)]):
-            part = word[start:end]
-            if part not in self._parts:
-                path = self._free_path(part) if self._v.merges else self._cheapest_path(part)
-                self._parts[part] = tuple(chain.from_iterable((self._v.ids[p],) if p in self._costs else self._spelled(p) for p in path))
-            ids += self._parts[part]
+        for number, part in enumerate(self._strange.split(word.replace(" ", SPACE))):
+            if number % 2:
+                ids += self._spelled(part)
+            elif part:
+                for arc in self._path(part):
+                    ids += self._ids[arc]
         return tuple(ids)
 
-    def _pieces_at(self, word: str, start: int) -> list[str]:
-        """All pieces that ``word`` has at ``start``, or a character without one."""
-        found = []
-        for end in range(start + 1, len(word) + 1):
-            piece = word[start:end]
-            if piece in self._costs:
-                found.append(piece)
-            elif piece not in self._starts:
-                break
-        return found if word[start] in self._costs else [word[start]]
-
-    def _free_path(self, word: str) -> list[str]:
-        """The one path without cost; the longest pieces are tried first."""
-        apart, dead = self._apart, set()
-        path, ends, options = [""], [0], [self._pieces_at(word, 0)]
-        while ends[-1] < len(word):
-            if not options[-1]:
-                dead.add(ends.pop())
-                path.pop(), options.pop()
+    def _free_path(self, word: str) -> list[int]:
+        """The one path whose neighbours may all follow each other."""
+        follows = self._follows
+        # Often it takes the longest piece at each place; that is quick to see.
+        longest = [arc for _, arc in self._automaton.iter_long(word)]
+        if all(map(follows, longest, longest[1:])) and sum(map(self._lengths.__getitem__, longest)) == len(word):
+            return longest
+        arcs: list[list[int]] = [[] for _ in word]
+        lengths = self._lengths
+        for last, arc in self._automaton.iter(word):
+            arcs[last + 1 - lengths[arc]].append(arc)  # longer ones end later
+        known, size, dead = self._apart.get, len(word), set()
+        path, place, choices = [-1], 0, [arcs[0]]
+        while place < size:
+            if not choices[-1]:  # what may follow depends on the last arc: it leads nowhere from here
+                dead.add((place, path[-1]))
+                choices.pop()
+                place -= lengths[path.pop()]
                 continue
-            piece = options[-1].pop()
-            end = ends[-1] + len(piece)
-            fits = apart.get((path[-1], piece))
-            if (self._fits(path[-1], piece) if fits is None else fits) and end not in dead:
-                path.append(piece)
-                ends.append(end)
-                options.append(self._pieces_at(word, end) if end < len(word) else [])
+            arc, before = choices[-1].pop(), path[-1]
+            fits = True if before < 0 else known(before << 32 | arc)
+            if (fits or fits is None and follows(before, arc)) and (place + lengths[arc], arc) not in dead:
+                place += lengths[arc]
+                path.append(arc)
+                choices.append(arcs[place].copy() if place < size else [])
         return path[1:]
 
-    def _cheapest_path(self, word: str) -> list[str]:
-        best = [0.0] + [INFINITE] * len(word)
-        last = [""] * (len(word) + 1)
-        for start in range(len(word)):
-            for piece in self._pieces_at(word, start):
-                cost, end = best[start] + self._costs.get(piece, 0.0), start + len(piece)
-                if cost < best[end]:
-                    best[end], last[end] = cost, piece
+    def _follows(self, before: int, arc: int) -> bool:
+        """Whether merging leaves the border between two arcs; remembered."""
+        pair = before << 32 | arc
+        fits = self._apart.get(pair)
+        if fits is None:
+            if len(self._apart) > CACHED:
+                self._apart.clear()
+            fits = self._apart[pair] = self._stay_apart(self._arcs[before], self._arcs[arc])
+        return fits
+
+    def _cheapest_path(self, word: str) -> list[int]:
+        """The path of least cost; of equal ones that with the longest last piece."""
+        best, last = [0.0] + [INFINITE] * len(word), [(0, 0)] * (len(word) + 1)
+        for end, arc in self._automaton.iter(word):
+            length = self._lengths[arc]
+            cost = self._arc_costs[arc] + best[end + 1 - length]
+            if cost < best[end + 1]:
+                best[end + 1], last[end + 1] = cost, (arc, length)
         path, end = [], len(word)
         while end:
-            path.append(last[end])
-            end -= len(last[end])
+            path.append(last[end][0])
+            end -= last[end][1]
         return path[::-1]
 
     def _spelled(self, text: str) -> tuple[int, ...]:
         return tuple(self._v.byte_ids[b] for b in text.encode())
 
-    def _fits(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` may follow ``before``; kept for the next words."""
-        if len(self._apart) > CACHED_WORDS:
-            self._apart.clear()
-        fits = before not in self._costs or self._stay_apart(before, piece)
-        self._apart[before, piece] = fits
-        return fits
-
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging by rank never joins characters of both pieces.
 
@@ -171,6 +182,12 @@ class PieceTransducer:
         return self._borders[piece]
 
 
+@lru_cache(maxsize=1)
+def compiled(vocabulary: Vocabulary) -> PieceTransducer:
+    """The transducer of ``vocabulary``, which the tasks of a process share."""
+    return PieceTransducer(vocabulary)
+
+
 def decode_ids(surface: list[bytes], ids: np.ndarray) -> str:
     """The text of a list of ids."""
     return b"".join(map(surface.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -182,7 +199,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "piece_
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = PieceTransducer(vocabulary.value)
+        transducer = compiled(vocabulary.value)
         for texts in batches:
             yield pd.Series([None if t is None else np.array(transducer.encode(t), dtype=np.int32) for t in texts], dtype=object)
 

@@ -12,7 +12,7 @@ SPACE = "▁"  # stands for a space inside pieces
 BPE = 2  # model type of files whose scores are merge ranks
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """Pieces that stand for text, with their scores, and the 256 byte pieces."""
 
