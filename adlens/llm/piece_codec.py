@@ -220,7 +220,15 @@ def decoded(spark: SparkSession, ids: Column, model: str | None = None) -> Colum
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of every document, their number, and whether they give the text back."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode_texts(docs)
-    same = decoded(spark, F.col("piece_ids")).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "piece_ids", same.alias("restored"))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(default_model()))
+
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:  # both ways in one process
+        transducer, surface = compiled(vocabulary.value), vocabulary.value.surface
+        for texts in batches:
+            ids = [None if t is None else np.array(transducer.encode(t), dtype=np.int32) for t in texts]
+            restored = [x is None or decode_ids(surface, x) == t for x, t in zip(ids, texts)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+
+    coded = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", checked("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "piece_ids", "restored")
