@@ -138,9 +138,9 @@ def benchmark_matches(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``) whose text holds no benchmark item."""
-    leaks = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("leak"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(checkpointed(leaks), same, "left_anti")
+    leaks = checkpointed(benchmark_matches(docs, benchmark).select("doc_id", "text_key").distinct())
+    same = F.expr("own.doc_id <=> leak.doc_id AND xxhash64(own.text) = leak.text_key")
+    return docs.alias("own").join(leaks.alias("leak"), same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

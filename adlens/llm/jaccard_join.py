@@ -299,12 +299,13 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     found = row_components(docs, "doc_id", "text")
     drop = checkpointed(found.filter("not chosen").select(F.col("doc_id").alias("other")).distinct())
     again = checkpointed(found.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again")))
-    once = docs.join(again, F.expr("doc_id <=> again"), "left_anti").join(drop, F.expr("doc_id = other"), "left_anti")
+    own, again, drop = docs.alias("own"), again.alias("a"), drop.alias("d")
+    once = own.join(again, F.expr("own.doc_id <=> a.again"), "left_anti").join(drop, F.expr("own.doc_id = d.other"), "left_anti")
 
     def compute(words: Words) -> dict:
         return {"node": set_ids(*shingle_sets(words), words.count)}
 
-    rows = docs.join(again, F.expr("doc_id <=> again"), "left_semi").select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    rows = own.join(again, F.expr("own.doc_id <=> a.again"), "left_semi").select(F.struct(*(F.col(f"own.`{c}`") for c in docs.columns)).alias("row"), "own.text")
     rows = map_texts(rows, ["row"], "text", "node long", compute, lower=True)
     chosen = found.filter("chosen").select(F.col("doc_id").alias("id"), F.col("node").alias("set")).distinct()
     rows = rows.join(chosen, F.expr("row.doc_id <=> id and node = set"), "left_semi")
