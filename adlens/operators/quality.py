@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, St
 from pyspark.sql.window import Window
 
 from adlens.functions.columns import is_missing, nan_as_null
+from adlens.session import stored
 from adlens.sources.schemas import COUNTS, METRICS
 
 # Pairwise funnel-order rules: (left, right) breaks when left > right.
@@ -67,24 +68,18 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return out.select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("excess_rows"))
 
 
-KEY_SALTS = 32  # parts that the rows of one key are spread over
-
-
 def repeated_key_rows(df: DataFrame, key: str = "fb_campaign_id",
                       columns: Sequence[str] = ("xyz_campaign_id", "fb_campaign_id", "gender",
                                                 "age", "interest", "Spent")) -> DataFrame:
     """Rows whose non-null ``key`` occurs in at least two stored rows.
 
-    A left-semi join against the repeated keys.  Rows are spread over
-    ``KEY_SALTS`` parts of their key and the keys (one row each) are repeated
-    for every part, so a key that holds a large share of the rows does not end
-    up in one task.
+    A left-semi join against the repeated keys, one row each.  They are stored
+    first, so Spark knows their size: it broadcasts a short list, and with a long
+    one it shuffles both sides and splits the rows of a key that has too many.
     """
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
                 .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select(key))
-    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(KEY_SALTS - 1))))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(KEY_SALTS)).cast("int"))
-    return salted.join(repeated, [key, "_salt"], "left_semi").select(*columns)
+    return df.join(stored(repeated, "repeated-keys"), key, "left_semi").select(*columns)
 
 
 def dependency_check(df: DataFrame, key: str = "fb_campaign_id",

@@ -77,3 +77,16 @@ def test_sanity_report_bounds(spark):
     got = {r["check"]: r["violations"] for r in rep}
     assert got["missing:Spent"] == 1 and got["duplicate_rows"] == 1 and got["repeated_audience_rows"] == 5
     assert not math.isnan(float(got["zero_spend_any"]))
+
+
+def test_repeated_keys_are_joined_once_each(spark, monkeypatch):
+    joined = []
+
+    def kept(frame, name):
+        joined.append(frame)
+        return frame
+
+    monkeypatch.setattr(quality, "stored", kept)
+    rows = spark.range(90).select((F.col("id") % 30).alias("k"), "id").unionByName(spark.createDataFrame([(77, 1), (None, 2), (None, 3)], "k long, id long"))
+    assert quality.repeated_key_rows(rows, "k", ["k", "id"]).count() == 90
+    assert [frame.count() for frame in joined] == [30]
