@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from adlens.functions.stats import bin_index
 from adlens.operators.distribution import gaussian_kde
 from adlens.operators.features import with_ratios
-from adlens.session import shuffle_partitions
 
 SEED = 7
 MAX_ITER = 10_000  # a fit that needs more passes fails instead of returning centres that still move
 HIST_BINS = 30
+ROWS_PER_PART = 1_000_000  # scaled feature rows that one task of a fit holds
 
 
 @dataclass(frozen=True)
@@ -89,13 +89,17 @@ def fit_kmeans(ads: DataFrame, g: Grouping, seed: int = SEED) -> FittedClusters:
     centre coordinate; every row is labelled with its nearest final centre.
 
     Lloyd iterations run until no centre moves (tolerance 0), so each centre
-    is the mean of the rows assigned to it.
+    is the mean of the rows assigned to it.  Every pass reports to the driver
+    once per task, so tasks are as many as the rows need, not as the session's
+    shuffles have; the same rows give the same layout in any session.
     """
     rows = grouping_input(ads, g).where(F.col(g.scaled[0]).isNotNull())
     for s in g.scaled[1:]:
         rows = rows.where(F.col(s).isNotNull())
-    vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(rows)
-    laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
+    features = rows.select("ad_id", *g.scaled)
+    parts = features.count() // ROWS_PER_PART + 1
+    vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(features)
+    laid = vec.repartition(parts, "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
     km = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=MAX_ITER, tol=0.0)
     model = km.fit(laid)
     if model.summary.numIter >= MAX_ITER:

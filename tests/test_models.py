@@ -128,3 +128,16 @@ def test_grouping_input_keeps_rows_without_spread(spark):
     out = clustering.grouping_input(ads, clustering.CPC_CTR).select(*clustering.CPC_CTR.scaled).collect()
     assert len(out) == 3
     assert all(v == 0.0 for r in out for v in r)
+
+
+def test_fit_has_as_many_tasks_as_its_rows_need(ads_mid, monkeypatch):
+    tasks = []
+
+    class Watched(clustering.KMeans):
+        def fit(self, rows):
+            tasks.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(clustering, "KMeans", Watched)
+    clustering.fit_kmeans(ads_mid, clustering.AR)
+    assert tasks == [1]
