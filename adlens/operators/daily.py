@@ -57,10 +57,14 @@ def quarantine_rows(daily: DataFrame) -> DataFrame:
 
 
 def clean_daily(daily: DataFrame) -> DataFrame:
-    """Accepted rows, audience text normalised, verbatim repeats removed."""
+    """Accepted rows, audience text normalised, verbatim repeats removed.
+
+    Removing repeats sorts whole rows, so they are dealt out by report first: a
+    task then sorts its share of the feed, not all that a large file holds.
+    """
     ok = daily.where(rejection_reason().isNull()).withColumns(
         {"age": canonical_age("age"), "gender": canonical_gender("gender")})
-    return ok.select(*DAILY_COLUMNS).dropDuplicates(list(REPORT_KEY))
+    return ok.select(*DAILY_COLUMNS).repartition(*REPORT_KEY).dropDuplicates(list(REPORT_KEY))
 
 
 def distinct_reports(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
