@@ -9,6 +9,7 @@ each costs one or two passes whatever the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from adlens.functions.stats import bin_index
 from adlens.operators.distribution import gaussian_kde
 from adlens.operators.features import with_ratios
+from adlens.session import shuffle_partitions
 
 SEED = 7
 MAX_ITER = 10_000  # a fit that needs more passes fails instead of returning centres that still move
+STILL = 1e-12  # relative change of a coordinate that is only rounding
 HIST_BINS = 30
-ROWS_PER_PART = 1_000_000  # scaled feature rows that one task of a fit holds
+ROWS_PER_PART = 1_000_000  # scaled feature rows that one task of a pass takes
 
 
 @dataclass(frozen=True)
@@ -84,28 +87,42 @@ class FittedClusters:
     labelled: DataFrame
 
 
+def settled(rows: DataFrame, features: Sequence[str], centres: list[list[float]]) -> list[list[float]]:
+    """``centres`` moved to the means of their nearest rows until none moves.
+
+    Sums of the same rows can differ in the last digits from pass to pass, which
+    doesn't count as a move.  A centre without rows stays.
+    """
+    for _ in range(MAX_ITER):
+        cluster, _ = nearest_centre(features, centres)
+        means = rows.groupBy(cluster.alias("cluster")).agg(*[F.avg(f) for f in features]).collect()
+        moved = list(centres)
+        for number, *mean in means:
+            moved[number] = mean
+        if all(math.isclose(x, y, rel_tol=STILL, abs_tol=STILL) for old, new in zip(centres, moved) for x, y in zip(old, new)):
+            return moved
+        centres = moved
+    raise RuntimeError(f"centres still move after {MAX_ITER} passes")
+
+
 def fit_kmeans(ads: DataFrame, g: Grouping, seed: int = SEED) -> FittedClusters:
     """k-means on the scaled features, clusters numbered by ascending first
     centre coordinate; every row is labelled with its nearest final centre.
 
-    Lloyd iterations run until no centre moves (tolerance 0), so each centre
-    is the mean of the rows assigned to it.  Every pass reports to the driver
-    once per task, so tasks are as many as the rows need, not as the session's
-    shuffles have; the same rows give the same layout in any session.
+    MLlib chooses the first centres and makes one pass.  Further passes run until
+    no centre moves, so each centre is the mean of the rows assigned to it.
+    Every task of a pass reports to the driver, so these passes have as many
+    tasks as the rows need, not as the session's shuffles have.
     """
     rows = grouping_input(ads, g).where(F.col(g.scaled[0]).isNotNull())
     for s in g.scaled[1:]:
         rows = rows.where(F.col(s).isNotNull())
-    features = rows.select("ad_id", *g.scaled)
-    parts = features.count() // ROWS_PER_PART + 1
-    vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(features)
-    laid = vec.repartition(parts, "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
-    km = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=MAX_ITER, tol=0.0)
-    model = km.fit(laid)
-    if model.summary.numIter >= MAX_ITER:
-        raise RuntimeError(f"{g.name}: centres still move after {MAX_ITER} passes")
+    vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(rows.select("ad_id", *g.scaled))
+    laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
+    model = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=1, tol=0.0).fit(laid)
+    first = [[float(x) for x in c] for c in model.clusterCenters()]
+    centres = sorted(settled(laid.coalesce(laid.count() // ROWS_PER_PART + 1), g.scaled, first))
     laid.unpersist()
-    centres = sorted(([float(x) for x in c] for c in model.clusterCenters()), key=lambda c: tuple(c))
     cluster, _ = nearest_centre(g.scaled, centres)
     return FittedClusters(g, centres, rows.withColumn("cluster", cluster))
 

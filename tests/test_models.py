@@ -131,13 +131,17 @@ def test_grouping_input_keeps_rows_without_spread(spark):
 
 
 def test_fit_has_as_many_tasks_as_its_rows_need(ads_mid, monkeypatch):
-    tasks = []
+    tasks, settled = [], clustering.settled
 
-    class Watched(clustering.KMeans):
-        def fit(self, rows):
-            tasks.append(rows.rdd.getNumPartitions())
-            return super().fit(rows)
+    def watched(rows, features, centres):
+        tasks.append(rows.rdd.getNumPartitions())
+        return settled(rows, features, centres)
 
-    monkeypatch.setattr(clustering, "KMeans", Watched)
+    monkeypatch.setattr(clustering, "settled", watched)
     clustering.fit_kmeans(ads_mid, clustering.AR)
     assert tasks == [1]
+
+
+def test_centres_settle_on_the_means_of_their_rows(spark):
+    rows = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (10.0,), (14.0,)], "x double")
+    assert clustering.settled(rows, ["x"], [[0.0], [1.0], [99.0]]) == [[1.0], [12.0], [99.0]]
