@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from adlens.functions.columns import utc_date
-from adlens.operators.daily import funnel_totals
+from adlens.operators.daily import REPORT_KEY, funnel_totals
 from adlens.session import join_path
 from adlens.sources.schemas import DAILY_COLUMNS, DAILY_SCHEMA
 from adlens.streaming.merge import (
@@ -39,8 +39,12 @@ _OTHERS = [c for c in DAILY_COLUMNS if c not in ("ad_id", "stat_date", "reported
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:
-    """The latest report per ad-day of ``rows`` (all daily columns)."""
-    agg = rows.groupBy("ad_id", "stat_date").agg(F.max(F.struct("reported_at", *_OTHERS)).alias("_r"))
+    """The latest report per ad-day of ``rows`` (all daily columns).
+
+    Whole rows are sorted for this, so they are dealt out by ad-day first: a task
+    then sorts its share of the batch, not all that a large file holds.
+    """
+    agg = rows.repartition("ad_id", "stat_date").groupBy("ad_id", "stat_date").agg(F.max(F.struct("reported_at", *_OTHERS)).alias("_r"))
     return agg.select(*[F.col(c) if c in ("ad_id", "stat_date") else F.col(f"_r.{c}") for c in DAILY_COLUMNS])
 
 
@@ -71,7 +75,7 @@ class DailyTotalsMerger:
                 on_time = batch.where(~is_late(self.late_limit))
                 late = batch.where(is_late(self.late_limit))
                 old_late = read_partitions(self.spark, self.late_path, "stat_date", days, DAILY_SCHEMA)
-                overwrite_partitions(old_late.unionByName(late).dropDuplicates(["ad_id", "stat_date", "reported_at"]),
+                overwrite_partitions(old_late.unionByName(late).dropDuplicates(list(REPORT_KEY)),
                                      self.late_path, "stat_date")
             old = read_partitions(self.spark, self.state_path, "stat_date", days, DAILY_SCHEMA)
             overwrite_partitions(merge_latest(old.unionByName(on_time)), self.state_path, "stat_date")

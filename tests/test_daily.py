@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adlens.operators import daily, reconcile
+from adlens.streaming.daily_totals import merge_latest
 from tests.fixtures import daily_rows
 
 
@@ -111,3 +112,11 @@ def test_new_days_leave_earlier_paces_as_they_were(spark, odd_dir):
     early, whole = paces(feed.where("stat_date < '2026-04-01'")), paces(feed)
     assert early and all(whole[key][1] == status for key, (_, status) in early.items())
     assert {status for _, status in whole.values()} >= {"over", "under", None}
+
+
+def test_whole_rows_are_dealt_out_before_they_are_sorted(spark):
+    rows = daily_rows(spark)
+    for merged in (daily.clean_daily(rows), merge_latest(rows)):
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
