@@ -75,7 +75,7 @@ class DailyTotalsMerger:
                 on_time = batch.where(~is_late(self.late_limit))
                 late = batch.where(is_late(self.late_limit))
                 old_late = read_partitions(self.spark, self.late_path, "stat_date", days, DAILY_SCHEMA)
-                overwrite_partitions(old_late.unionByName(late).dropDuplicates(list(REPORT_KEY)),
+                overwrite_partitions(old_late.unionByName(late).repartition(*REPORT_KEY).dropDuplicates(list(REPORT_KEY)),
                                      self.late_path, "stat_date")
             old = read_partitions(self.spark, self.state_path, "stat_date", days, DAILY_SCHEMA)
             overwrite_partitions(merge_latest(old.unionByName(on_time)), self.state_path, "stat_date")
