@@ -21,6 +21,7 @@ mark itself is spelled in bytes, so that it isn't mistaken for a space.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,12 +29,14 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.pieces import SPACE, Vocabulary, default_model, read_vocabulary
 
 CACHED = 1 << 17  # words, and pairs of pieces, whose answers a process remembers
+TEXTS = 500  # texts whose ids a process holds before it hands them on
 UNKNOWN_COST = 10.0  # of a character without a piece, above that of the rarest piece
 INFINITE = float("inf")
 _SEGMENTS = re.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
@@ -193,15 +196,31 @@ def decode_ids(surface: list[bytes], ids: np.ndarray) -> str:
     return b"".join(map(surface.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def encoded(transducer: PieceTransducer, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text in one buffer; null texts get null."""
+    ids, offsets = array("i"), []
+    for text in texts.to_pylist():
+        offsets.append(None if text is None else len(ids))
+        ids.extend(transducer.encode(text or ""))
+    return pa.ListArray.from_arrays(pa.array([*offsets, len(ids)], pa.int32()), pa.array(np.array(ids, np.int32)))
+
+
+def some_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The texts of all batches, ``TEXTS`` or fewer at once."""
+    for texts in batches:
+        for first in range(0, len(texts), TEXTS):
+            yield texts.slice(first, TEXTS)
+
+
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", model: str | None = None) -> DataFrame:
     """``docs`` with the ids of each whole text in ``ids_col`` (replaced if present)."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model or default_model()))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = compiled(vocabulary.value)
-        for texts in batches:
-            yield pd.Series([None if t is None else np.array(transducer.encode(t), dtype=np.int32) for t in texts], dtype=object)
+        for texts in some_at_a_time(batches):
+            yield encoded(transducer, texts)
 
     return docs.withColumn(ids_col, encode(F.col(f"`{text_col}`").cast("string")))
 
@@ -222,13 +241,13 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of every document, their number, and whether they give the text back."""
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(default_model()))
 
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:  # both ways in one process
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:  # both ways in one process
         transducer, surface = compiled(vocabulary.value), vocabulary.value.surface
-        for texts in batches:
-            ids = [None if t is None else np.array(transducer.encode(t), dtype=np.int32) for t in texts]
-            restored = [x is None or decode_ids(surface, x) == t for x, t in zip(ids, texts)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+        for texts in some_at_a_time(batches):
+            ids = encoded(transducer, texts)
+            restored = [x.values is None or decode_ids(surface, x.values.to_numpy()) == t.as_py() for x, t in zip(ids, texts)]
+            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], names=["piece_ids", "restored"])
 
     coded = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", checked("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "piece_ids", "restored")
