@@ -13,7 +13,6 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,7 +242,7 @@ def regression_job_run(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     summaries, preds = [], []
     for spec in regression.FOREST_SPECS:
         fitted = regression.train_forest(ads, spec.target, coding)
-        fitted.pipeline().write().overwrite().save(join_path(out_dir, "models", spec.target))
+        fitted.save(join_path(out_dir, "models", spec.target))
         summaries.append(regression.forest_summary(fitted))
         preds.append(regression.held_out_predictions(fitted))
     _union(preds).write.mode("overwrite").parquet(join_path(out_dir, "predictions"))
@@ -256,9 +255,7 @@ def load_clicks_forest(spark: SparkSession, model_dir: str) -> regression.Fitted
     path = join_path(model_dir, "Clicks")
     if not path_exists(spark, path):
         return None
-    pipe = PipelineModel.load(path)
-    coding, _, model = pipe.stages
-    return regression.FittedForest(regression.spec_for("Clicks"), coding, model, None)
+    return regression.load_forest(spark, path, "Clicks")
 
 
 def budget_search_job_run(spark: SparkSession, base_dir: str, out_dir: str,
