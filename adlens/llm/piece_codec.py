@@ -91,31 +91,25 @@ class PieceTransducer:
         return tuple(ids)
 
     def _free_path(self, word: str) -> list[int]:
-        """The one path whose neighbours may all follow each other."""
-        follows = self._follows
-        # Often it takes the longest piece at each place; that is quick to see.
-        longest = [arc for _, arc in self._automaton.iter_long(word)]
-        if all(map(follows, longest, longest[1:])) and sum(map(self._lengths.__getitem__, longest)) == len(word):
-            return longest
-        arcs: list[list[int]] = [[] for _ in word]
-        lengths = self._lengths
+        """The one path whose neighbours may all follow each other.
+
+        Each beginning of ``word`` has one such path too, so one arc ends at each
+        place: the one that may follow the arc that ends where it starts.
+        """
+        lengths, known, follows = self._lengths, self._apart.get, self._follows
+        arcs, found = [-1] * (len(word) + 1), -1
         for last, arc in self._automaton.iter(word):
-            arcs[last + 1 - lengths[arc]].append(arc)  # longer ones end later
-        known, size, dead = self._apart.get, len(word), set()
-        path, place, choices = [-1], 0, [arcs[0]]
-        while place < size:
-            if not choices[-1]:  # what may follow depends on the last arc: it leads nowhere from here
-                dead.add((place, path[-1]))
-                choices.pop()
-                place -= lengths[path.pop()]
+            if last == found:
                 continue
-            arc, before = choices[-1].pop(), path[-1]
+            before = arcs[last + 1 - lengths[arc]]
             fits = True if before < 0 else known(before << 32 | arc)
-            if (fits or fits is None and follows(before, arc)) and (place + lengths[arc], arc) not in dead:
-                place += lengths[arc]
-                path.append(arc)
-                choices.append(arcs[place].copy() if place < size else [])
-        return path[1:]
+            if fits or fits is None and follows(before, arc):
+                arcs[last + 1], found = arc, last
+        path, place = [], len(word)
+        while place:
+            path.append(arcs[place])
+            place -= lengths[arcs[place]]
+        return path[::-1]
 
     def _follows(self, before: int, arc: int) -> bool:
         """Whether merging leaves the border between two arcs; remembered."""
