@@ -65,3 +65,12 @@ def test_forest_is_the_same_for_any_layout_and_read_back(spark):
 def test_every_tree_grows_from_a_single_row(spark):
     grown = forest.grow_forest(made_up_rows(spark, 1), NAMES, LABELS, 20, 3, 42)
     assert grown.nodes.count() == 20 and grown.importances() == [0.0, 0.0]
+
+
+def test_answers_are_held_in_memory_and_not_the_rows(spark):
+    grown = forest.grow_forest(made_up_rows(spark, 300), NAMES, LABELS, 2, 3, 42)
+    rows = spark.range(9).selectExpr("int(id % 6) campaign", "double(id % 4) age", "explode(sequence(1, 1000)) step")
+    found = grown.transform(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "BroadcastHashJoin" not in plan
+    assert found.count() == 9000
