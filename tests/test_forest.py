@@ -74,3 +74,10 @@ def test_answers_are_held_in_memory_and_not_the_rows(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "BroadcastHashJoin" not in plan
     assert found.count() == 9000
+
+
+def test_bins_count_the_edges_below_any_number(spark):
+    edges = [float("-inf"), -2.5, 0.0, 1e-7, 3.0]
+    values = [float("-inf"), -3.0, -2.5, 0.0, 1e-8, 1e-7, 2.0, 3.0, 1e300]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select("v", F.expr(forest.bin_of("v", edges)).alias("bin")).collect()
+    assert [r.bin for r in found] == [sum(e < r.v for e in edges) for r in found]
