@@ -145,3 +145,13 @@ def test_fit_has_as_many_tasks_as_its_rows_need(ads_mid, monkeypatch):
 def test_centres_settle_on_the_means_of_their_rows(spark):
     rows = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (10.0,), (14.0,)], "x double")
     assert clustering.settled(rows, ["x"], [[0.0], [1.0], [99.0]]) == [[1.0], [12.0], [99.0]]
+
+
+def test_forests_share_rows_that_are_coded_once(ads_mid, monkeypatch):
+    from adlens.plans import models
+
+    splits, split = [], regression.hash_split
+    monkeypatch.setattr(regression, "hash_split", lambda *a: splits.append(a) or split(*a))
+    monkeypatch.setattr(regression, "fit_forest", lambda train, *a: train.count())
+    fitted = models.fit_all_forests(ads_mid)
+    assert len(splits) == 1 and all(f.model > 0 for f in fitted)
