@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from adlens.functions.stats import bin_index
 from adlens.operators.distribution import gaussian_kde
 from adlens.operators.features import with_ratios
-from adlens.session import shuffle_partitions
+from adlens.session import shared_dir, shuffle_partitions
 
 SEED = 7
 MAX_ITER = 10_000  # a fit that needs more passes fails instead of returning centres that still move
@@ -112,13 +112,16 @@ def fit_kmeans(ads: DataFrame, g: Grouping, seed: int = SEED) -> FittedClusters:
     MLlib chooses the first centres and makes one pass.  Further passes run until
     no centre moves, so each centre is the mean of the rows assigned to it.
     Every task of a pass reports to the driver, so these passes have as many
-    tasks as the rows need, not as the session's shuffles have.
+    tasks as the rows need, not as the session's shuffles have.  A report also
+    names every step that led to the rows, so these are kept as a checkpoint,
+    which has none.
     """
     rows = grouping_input(ads, g).where(F.col(g.scaled[0]).isNotNull())
     for s in g.scaled[1:]:
         rows = rows.where(F.col(s).isNotNull())
     vec = VectorAssembler(inputCols=list(g.scaled), outputCol="_features").transform(rows.select("ad_id", *g.scaled))
-    laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).persist()
+    shared_dir(vec.sparkSession)  # where checkpoints go
+    laid = vec.repartition(shuffle_partitions(vec.sparkSession), "ad_id").sortWithinPartitions("ad_id", *g.scaled).checkpoint().persist()
     model = KMeans(k=g.k, seed=seed, featuresCol="_features", maxIter=1, tol=0.0).fit(laid)
     first = [[float(x) for x in c] for c in model.clusterCenters()]
     centres = sorted(settled(laid.coalesce(laid.count() // ROWS_PER_PART + 1), g.scaled, first))

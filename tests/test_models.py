@@ -155,3 +155,15 @@ def test_forests_share_rows_that_are_coded_once(ads_mid, monkeypatch):
     monkeypatch.setattr(regression, "fit_forest", lambda train, *a: train.count())
     fitted = models.fit_all_forests(ads_mid)
     assert len(splits) == 1 and all(f.model > 0 for f in fitted)
+
+
+def test_passes_of_a_fit_do_not_name_the_steps_before(ads_mid, monkeypatch):
+    plans, settled = [], clustering.settled
+
+    def watched(rows, features, centres):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return settled(rows, features, centres)
+
+    monkeypatch.setattr(clustering, "settled", watched)
+    clustering.fit_kmeans(ads_mid, clustering.AR)
+    assert len(plans) == 1 and "FileScan" not in plans[0]
