@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from adlens.operators import forest
+from adlens.plans import models
 
 NAMES, LABELS = ("campaign", "age"), {"age": 4}
 
@@ -81,3 +82,19 @@ def test_bins_count_the_edges_below_any_number(spark):
     values = [float("-inf"), -3.0, -2.5, 0.0, 1e-8, 1e-7, 2.0, 3.0, 1e300]
     found = spark.createDataFrame([(v,) for v in values], "v double").select("v", F.expr(forest.bin_of("v", edges)).alias("bin")).collect()
     assert [r.bin for r in found] == [sum(e < r.v for e in edges) for r in found]
+
+
+def test_forests_grown_together_are_those_grown_alone(spark):
+    rows = made_up_rows(spark, 600)
+    each = [rows, rows.where("ad_id % 3 > 0 AND campaign < 5").withColumn("label", -F.col("label"))]
+    sizes = [(4, 3), (6, 8)]
+    both = each[0].withColumn("forest", F.lit(0)).unionByName(each[1].withColumn("forest", F.lit(1)))
+    found = {(r.forest, r.ad_id): r.prediction for r in forest.predict_by_forests(both, both, NAMES, LABELS, sizes, 42).collect()}
+    alone = {(k, r.ad_id): r.prediction for k, (some, size) in enumerate(zip(each, sizes))
+             for r in forest.grow_forest(some, NAMES, LABELS, *size, 42).transform(some).collect()}
+    assert found == alone and len(found) == both.count()
+
+
+def test_all_targets_are_predicted_in_the_same_steps(spark, odd_dir):
+    plan = models.rf_predict(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("FlatMapCoGroupsInArrow") == 1
